@@ -1,0 +1,28 @@
+"""Each job compared with an independent SQL statement of the same result,
+run by DuckDB over the same Parquet tables."""
+
+import pytest
+
+from roastline.plans import orders
+from tests.compare import assert_same
+
+CASES = [
+    (orders.sales_report, orders.SALES_REPORT_SQL),
+    (orders.orders_in_period, orders.ORDERS_IN_PERIOD_SQL),
+    (orders.orders_by_month, orders.ORDERS_BY_MONTH_SQL),
+    (orders.units_sold, orders.UNITS_SOLD_SQL),
+    (orders.orders_by_status, orders.ORDERS_BY_STATUS_SQL),
+    (orders.period_sales, orders.PERIOD_SALES_SQL),
+    (orders.frequent_buyers, orders.FREQUENT_BUYERS_SQL),
+    (orders.order_status_by_month, orders.ORDER_STATUS_BY_MONTH_SQL),
+    (orders.new_shipments_view, orders.NEW_SHIPMENTS_VIEW_SQL),
+    (orders.supplier_delivery_stats, orders.SUPPLIER_DELIVERY_STATS_SQL),
+    (orders.stock_balance, orders.STOCK_BALANCE_SQL),
+    (orders.users_without_orders, orders.USERS_WITHOUT_ORDERS_SQL),
+    (orders.users_without_tests, orders.USERS_WITHOUT_TESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, sf_dir, duck, fn, sql):
+    assert_same(fn(spark, sf_dir), duck, sql)
