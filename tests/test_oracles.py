@@ -3,7 +3,7 @@ run by DuckDB over the same Parquet tables."""
 
 import pytest
 
-from roastline.plans import orders
+from roastline.plans import catalogue, orders
 from tests.compare import assert_same
 
 CASES = [
@@ -20,6 +20,30 @@ CASES = [
     (orders.stock_balance, orders.STOCK_BALANCE_SQL),
     (orders.users_without_orders, orders.USERS_WITHOUT_ORDERS_SQL),
     (orders.users_without_tests, orders.USERS_WITHOUT_TESTS_SQL),
+    (catalogue.filter_products, catalogue.FILTER_PRODUCTS_SQL),
+    (catalogue.page_products, catalogue.PAGE_PRODUCTS_SQL),
+    (catalogue.products_categories_left, catalogue.PRODUCTS_CATEGORIES_LEFT_SQL),
+    (catalogue.products_categories_inner_left, catalogue.PRODUCTS_CATEGORIES_INNER_LEFT_SQL),
+    (catalogue.products_categories_right, catalogue.PRODUCTS_CATEGORIES_RIGHT_SQL),
+    (catalogue.products_categories_inner, catalogue.PRODUCTS_CATEGORIES_INNER_SQL),
+    (catalogue.supplier_category_grid, catalogue.SUPPLIER_CATEGORY_GRID_SQL),
+    (catalogue.product_category_arrays, catalogue.PRODUCT_CATEGORY_ARRAYS_SQL),
+    (catalogue.orders_with_all_products, catalogue.ORDERS_WITH_ALL_PRODUCTS_SQL),
+    (catalogue.stock_delivery_match, catalogue.STOCK_DELIVERY_MATCH_SQL),
+    (catalogue.product_last_sold, catalogue.PRODUCT_LAST_SOLD_SQL),
+    (catalogue.lines_with_pricelist, catalogue.LINES_WITH_PRICELIST_SQL),
+    (catalogue.price_as_of, catalogue.PRICE_AS_OF_SQL),
+    (catalogue.products_by_maker, catalogue.PRODUCTS_BY_MAKER_SQL),
+    (catalogue.out_of_stock_products, catalogue.OUT_OF_STOCK_PRODUCTS_SQL),
+    (catalogue.product_popularity, catalogue.PRODUCT_POPULARITY_SQL),
+    (catalogue.new_products, catalogue.NEW_PRODUCTS_SQL),
+    (catalogue.category_price_stats, catalogue.CATEGORY_PRICE_STATS_SQL),
+    (catalogue.extreme_price_products, catalogue.EXTREME_PRICE_PRODUCTS_SQL),
+    (catalogue.category_rollup, catalogue.CATEGORY_ROLLUP_SQL),
+    (catalogue.products_by_unit_rollup, catalogue.PRODUCTS_BY_UNIT_ROLLUP_SQL),
+    (catalogue.product_attributes, catalogue.PRODUCT_ATTRIBUTES_SQL),
+    (catalogue.check_attribute_slots, catalogue.CHECK_ATTRIBUTE_SLOTS_SQL),
+    (catalogue.themes_with_categories, catalogue.THEMES_WITH_CATEGORIES_SQL),
 ]
 
 
