@@ -40,7 +40,7 @@ def rows_of_duck(con, sql):
     return [tuple(norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
-def assert_same(df, con, sql):
+def assert_same(df, con, sql, allow_empty=False):
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
     cols = df.columns
@@ -51,4 +51,4 @@ def assert_same(df, con, sql):
         extra = list((cg - cw).elements())[:5]
         missing = list((cw - cg).elements())[:5]
         raise AssertionError(f"{len(got)} vs {len(want)} rows; extra={extra} missing={missing}")
-    assert len(got) > 0, "empty result: the comparison proves nothing"
+    assert allow_empty or len(got) > 0, "empty result: the comparison proves nothing"

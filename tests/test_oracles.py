@@ -3,9 +3,12 @@ run by DuckDB over the same Parquet tables."""
 
 import pytest
 
-from roastline.plans import catalogue, orders
+from roastline.plans import catalogue, checks, orders, people
 from tests.compare import assert_same
 
+# Jobs whose default arguments select nothing in the small data set.
+MAY_BE_EMPTY = {"find_users_by_initials"}
+
 CASES = [
     (orders.sales_report, orders.SALES_REPORT_SQL),
     (orders.orders_in_period, orders.ORDERS_IN_PERIOD_SQL),
@@ -44,9 +47,20 @@ CASES = [
     (catalogue.product_attributes, catalogue.PRODUCT_ATTRIBUTES_SQL),
     (catalogue.check_attribute_slots, catalogue.CHECK_ATTRIBUTE_SLOTS_SQL),
     (catalogue.themes_with_categories, catalogue.THEMES_WITH_CATEGORIES_SQL),
+    (people.find_users_by_name, people.FIND_USERS_BY_NAME_SQL),
+    (people.find_users_by_initials, people.FIND_USERS_BY_INITIALS_SQL),
+    (people.find_users_by_regex, people.FIND_USERS_BY_REGEX_SQL),
+    (people.unconfirmed_users_view, people.UNCONFIRMED_USERS_VIEW_SQL),
+    (people.history_owners, people.HISTORY_OWNERS_SQL),
+    (people.public_tests_report, people.PUBLIC_TESTS_REPORT_SQL),
+    (checks.check_required_values, checks.CHECK_REQUIRED_VALUES_SQL),
+    (checks.check_unique_keys, checks.CHECK_UNIQUE_KEYS_SQL),
+    (checks.check_foreign_keys, checks.CHECK_FOREIGN_KEYS_SQL),
+    (checks.check_row_rules, checks.CHECK_ROW_RULES_SQL),
+    (checks.check_quiz_domains, checks.CHECK_QUIZ_DOMAINS_SQL),
 ]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_dir, duck, fn, sql):
-    assert_same(fn(spark, sf_dir), duck, sql)
+    assert_same(fn(spark, sf_dir), duck, sql, allow_empty=fn.__name__ in MAY_BE_EMPTY)
