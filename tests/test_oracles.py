@@ -3,7 +3,7 @@ run by DuckDB over the same Parquet tables."""
 
 import pytest
 
-from roastline.plans import catalogue, checks, orders, people
+from roastline.plans import catalogue, checks, documents, orders, people, quiz
 from tests.compare import assert_same
 
 # Jobs whose default arguments select nothing in the small data set.
@@ -58,6 +58,20 @@ CASES = [
     (checks.check_foreign_keys, checks.CHECK_FOREIGN_KEYS_SQL),
     (checks.check_row_rules, checks.CHECK_ROW_RULES_SQL),
     (checks.check_quiz_domains, checks.CHECK_QUIZ_DOMAINS_SQL),
+    (documents.docs_find, documents.DOCS_FIND_SQL),
+    (documents.docs_count, documents.DOCS_COUNT_SQL),
+    (documents.docs_first_friend, documents.DOCS_FIRST_FRIEND_SQL),
+    (documents.docs_distinct_values, documents.DOCS_DISTINCT_VALUES_SQL),
+    (documents.docs_registered_like, documents.DOCS_REGISTERED_LIKE_SQL),
+    (documents.docs_project_sorted, documents.DOCS_PROJECT_SORTED_SQL),
+    (documents.docs_set_field, documents.DOCS_SET_FIELD_SQL),
+    (documents.docs_add_field, documents.DOCS_ADD_FIELD_SQL),
+    (documents.docs_add_to_set, documents.DOCS_ADD_TO_SET_SQL),
+    (documents.address_flatten, documents.ADDRESS_FLATTEN_SQL),
+    (quiz.test_questions_table, quiz.TEST_QUESTIONS_TABLE_SQL),
+    (quiz.games_per_day, quiz.GAMES_PER_DAY_SQL),
+    (quiz.configured_question_tests, quiz.CONFIGURED_QUESTION_TESTS_SQL),
+    (quiz.tests_theme_rollup, quiz.TESTS_THEME_ROLLUP_SQL),
 ]
 
 
