@@ -3,7 +3,7 @@ run by DuckDB over the same Parquet tables."""
 
 import pytest
 
-from roastline.plans import catalogue, checks, documents, orders, people, quiz
+from roastline.plans import catalogue, changes, checks, documents, orders, people, quiz, storage, supplier_sales
 from tests.compare import assert_same
 
 # Jobs whose default arguments select nothing in the small data set.
@@ -72,6 +72,21 @@ CASES = [
     (quiz.games_per_day, quiz.GAMES_PER_DAY_SQL),
     (quiz.configured_question_tests, quiz.CONFIGURED_QUESTION_TESTS_SQL),
     (quiz.tests_theme_rollup, quiz.TESTS_THEME_ROLLUP_SQL),
+    (changes.apply_deliveries_to_stock, changes.APPLY_DELIVERIES_TO_STOCK_SQL),
+    (changes.refresh_order_last_status, changes.REFRESH_ORDER_LAST_STATUS_SQL),
+    (changes.insert_users_with_defaults, changes.INSERT_USERS_WITH_DEFAULTS_SQL),
+    (changes.copy_stock_to_next_pricelist, changes.COPY_STOCK_TO_NEXT_PRICELIST_SQL),
+    (changes.block_users, changes.BLOCK_USERS_SQL),
+    (changes.delete_empty_stock_of_supplier, changes.DELETE_EMPTY_STOCK_OF_SUPPLIER_SQL),
+    (supplier_sales.supplier_sales_totals, supplier_sales.SUPPLIER_SALES_TOTALS_SQL),
+    (supplier_sales.supplier_sales_yearly, supplier_sales.SUPPLIER_SALES_YEARLY_SQL),
+    (storage.write_orders_by_year, storage.WRITE_ORDERS_BY_YEAR_SQL),
+    (storage.write_history_by_object_type, storage.WRITE_HISTORY_BY_OBJECT_TYPE_SQL),
+    (storage.store_order_lines_clustered, storage.STORE_ORDER_LINES_CLUSTERED_SQL),
+    (storage.store_sold_out_subset, storage.STORE_SOLD_OUT_SUBSET_SQL),
+    (storage.store_user_name_key, storage.STORE_USER_NAME_KEY_SQL),
+    (storage.export_csv_round_trip, storage.EXPORT_CSV_ROUND_TRIP_SQL),
+    (storage.snapshot_restore_verify, storage.SNAPSHOT_RESTORE_VERIFY_SQL),
 ]
 
 
