@@ -3,7 +3,7 @@ run by DuckDB over the same Parquet tables."""
 
 import pytest
 
-from roastline.plans import catalogue, changes, checks, documents, orders, people, quiz, storage, supplier_sales
+from roastline.plans import catalogue, changes, checks, documents, orders, people, quiz, search, storage, supplier_sales
 from tests.compare import assert_same
 
 # Jobs whose default arguments select nothing in the small data set.
@@ -87,6 +87,8 @@ CASES = [
     (storage.store_user_name_key, storage.STORE_USER_NAME_KEY_SQL),
     (storage.export_csv_round_trip, storage.EXPORT_CSV_ROUND_TRIP_SQL),
     (storage.snapshot_restore_verify, storage.SNAPSHOT_RESTORE_VERIFY_SQL),
+    (search.product_postings, search.PRODUCT_POSTINGS_SQL),
+    (search.product_search_ranked, search.PRODUCT_SEARCH_RANKED_SQL),
 ]
 
 
