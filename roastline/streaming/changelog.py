@@ -1,0 +1,49 @@
+"""Stateful streaming aggregations kept as an append-only changelog.
+
+The streaming query aggregates per key in ``update`` mode; Spark keeps the
+per-key state in its checkpointed state store.  Each micro-batch's updated
+rows are appended, tagged with the batch id, under ``out_dir``.  A batch
+replayed after a restart recomputes the same rows from the same state
+version, so the changelog stays correct without deleting anything, and the
+current table is each key's row from its latest batch.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def run_changelog(updates: DataFrame, checkpoint: str, out_dir: str, name: str = "changelog") -> None:
+    """Run a streaming aggregation once over all available input (``availableNow``), then stop.
+
+    Restarting with the same checkpoint continues where the previous run stopped.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
+
+    query = (updates.writeStream.outputMode("update")
+             .option("checkpointLocation", checkpoint)
+             .queryName(f"{name}_{os.path.basename(out_dir.rstrip('/'))}")
+             .foreachBatch(write_batch)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+
+
+def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """Each key's row from its latest batch; rows of a replayed batch are identical and collapse."""
+    log = spark.read.parquet(out_dir)
+    latest = log.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
+    return log.join(latest, keys + ["_batch"]).dropDuplicates(keys).drop("_batch")
+
+
+def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """A Parquet file source read a few files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def max_struct(*cols: str) -> Column:
+    return F.max(F.struct(*[F.col(c) for c in cols]))
