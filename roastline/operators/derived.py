@@ -32,5 +32,5 @@ def fill_down(df: DataFrame, order: list[Column], value: str) -> DataFrame:
 
 def serial_ids(df: DataFrame, order: list[Column], start_after: int, name: str = "id") -> DataFrame:
     """Number rows ``start_after + 1, + 2, ...`` in ``order`` without a single-task window."""
-    return (global_position(df, order, "_pos")
+    return (global_position(df, order, "_pos", "bigint")
             .withColumn(name, (F.lit(start_after) + F.col("_pos")).cast("bigint")).drop("_pos"))

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 _LOW_BITS = 33
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def global_position(df: DataFrame, order: list[Column], name: str = "position",
+                    dtype: str = "int") -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order`` across the whole table.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbering to be deterministic.
+    numbering to be deterministic.  ``dtype`` is the type of the number
+    (``bigint`` where counts may pass two billion).
     """
     tagged = (df.orderBy(*order)
                 .withColumn("_mid", F.monotonically_increasing_id())
@@ -34,7 +36,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         .alias("_off"))
     local = F.col("_mid") - F.shiftleft("_part", _LOW_BITS)
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("int"))
+            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast(dtype))
             .drop("_mid", "_part", "_off"))
 
 
@@ -48,3 +50,24 @@ def top_k(df: DataFrame, order: list[Column], k: int, offset: int = 0,
     """
     page = df.orderBy(*order).offset(offset).limit(k) if offset else df.orderBy(*order).limit(k)
     return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + offset).cast("int"))
+
+
+def dense_rank_within(df: DataFrame, group: str, value: str, name: str = "rank",
+                      descending: bool = True) -> DataFrame:
+    """Dense rank of ``value`` inside each ``group`` (nulls last), computed in parallel.
+
+    A window partitioned by a low-cardinality group runs in one task per
+    group.  Instead, the distinct (group, value) pairs are numbered globally
+    in (group, value) order; a pair's dense rank is its number minus the
+    first number of its group, plus one.  Rows meet their rank through a
+    null-safe join on (group, value).
+    """
+    v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    pairs = df.select(group, value).distinct()
+    numbered = global_position(pairs, [F.col(group).asc_nulls_first(), v], "_p", "bigint")
+    first = numbered.groupBy(group).agg(F.min("_p").alias("_first"))
+    ranks = (numbered.join(first, group)
+             .select(F.col(group).alias("_g"), F.col(value).alias("_v"),
+                     (F.col("_p") - F.col("_first") + 1).cast("int").alias(name)))
+    cond = df[group].eqNullSafe(ranks["_g"]) & df[value].eqNullSafe(ranks["_v"])
+    return df.join(ranks, cond).drop("_g", "_v")

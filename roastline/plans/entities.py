@@ -28,7 +28,7 @@ def _clean(c: Column) -> Column:
 def lookup_table(values: DataFrame) -> DataFrame:
     """(id, name) with ids 1.. in name order for the distinct non-null values of column ``name``."""
     distinct = values.where(F.col("name").isNotNull()).distinct()
-    return global_position(distinct, [F.col("name").asc()], "id").select("id", "name")
+    return global_position(distinct, [F.col("name").asc()], "id", "bigint").select("id", "name")
 
 
 def typed_users(docs: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def normalize_entities(spark: SparkSession, base_dir: str, out_dir: str | None =
     docs = read_table(spark, base_dir, "customer_docs")
     # Numbered once and written, so every output below reads the same keys without recomputing them.
     staged = os.path.join(root, "staging", "users")
-    global_position(typed_users(docs), [F.col("_id").asc()], "user_id").write.parquet(staged)
+    global_position(typed_users(docs), [F.col("_id").asc()], "user_id", "bigint").write.parquet(staged)
     users = spark.read.parquet(staged)
     addresses = address_flatten(spark, base_dir).select(
         "_id", "house", "street", _clean(F.col("city")).alias("city"), _clean(F.col("state")).alias("state"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roastline.operators.common import fixed_dim, ts_at
+from roastline.operators.ranking import dense_rank_within
 from roastline.sources.tables import read_table
 
 POINTS = "decimal(38,4)"
@@ -59,8 +60,7 @@ def player_year_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = scores.groupBy("year").agg(
         F.round(F.avg("points"), 2).cast("decimal(38,2)").alias("year_mean"),
         F.min("points").alias("year_low"), F.max("points").alias("year_high"))
-    w = Window.partitionBy("year").orderBy(F.desc_nulls_last("points"))
-    ranked = scores.withColumn("rank", F.dense_rank().over(w))
+    ranked = dense_rank_within(scores, "year", "points")
     return (ranked.join(fixed_dim(stats), "year")
             .select("user_id", F.col("year").cast("int").alias("year"),
                     F.col("points").cast(POINTS).alias("points"),

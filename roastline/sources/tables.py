@@ -22,11 +22,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def lookup(spark: SparkSession, base_dir: str, dictionary: str,
            id_col: str = "id", name_col: str = "name") -> DataFrame:
-    """One dictionary of the ``lookups`` table as (id, name); ids are unique per dictionary."""
+    """One dictionary of the ``lookups`` table as (id, name).
+
+    The table holds each (dict, id) once, so no de-duplication (and no shuffle) is needed.
+    """
     lk = read_table(spark, base_dir, "lookups")
     return (lk.where(F.col("dict") == dictionary)
-              .select(F.col("id").alias(id_col), F.col("name").alias(name_col))
-              .dropDuplicates([id_col]))
+              .select(F.col("id").alias(id_col), F.col("name").alias(name_col)))
 
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
