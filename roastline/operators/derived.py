@@ -34,3 +34,30 @@ def serial_ids(df: DataFrame, order: list[Column], start_after: int, name: str =
     """Number rows ``start_after + 1, + 2, ...`` in ``order`` without a single-task window."""
     return (global_position(df, order, "_pos", "bigint")
             .withColumn(name, (F.lit(start_after) + F.col("_pos")).cast("bigint")).drop("_pos"))
+
+
+def with_next(df: DataFrame, group: list[str], order: list[str], cols: list[str], prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + c`` = column ``c`` of the next row in (group, order) within the same group.
+
+    Rows are range-partitioned over (group, order), so one very large group
+    still spreads over many tasks.  Each range looks ahead with a window over
+    its own rows; the last row of a range takes the first row of the next
+    non-empty range from a table with one row per range.
+    """
+    keys = group + order
+    payload = F.struct(*[F.col(c) for c in dict.fromkeys(group + cols)])
+    tagged = (df.orderBy(*keys)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
+    in_range = Window.partitionBy("_part").orderBy("_mid")
+    ahead = tagged.withColumn("_nx", F.lead(payload).over(in_range))
+    firsts = tagged.groupBy("_part").agg(F.min_by(payload, F.col("_mid")).alias("_first"))
+    carry = firsts.select("_part", F.lead("_first").over(Window.orderBy("_part")).alias("_carry"))
+    nx = F.coalesce(F.col("_nx"), F.col("_carry"))
+    same = F.lit(True)
+    for g in group:
+        same = same & nx.getField(g).eqNullSafe(F.col(g))
+    out = ahead.join(F.broadcast(carry), "_part", "left")
+    for c in cols:
+        out = out.withColumn(prefix + c, F.when(nx.isNotNull() & same, nx.getField(c)))
+    return out.drop("_mid", "_part", "_nx", "_carry")
