@@ -9,6 +9,8 @@ failures are exploded into rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,25 @@ def orphans(child: DataFrame, column: str, parent_keys: DataFrame, relation: str
             .select(F.lit(relation).alias("relation"), "missing_value", "child_rows"))
 
 
+def orphans_many(children: list[tuple[DataFrame, str, str]], parents: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Orphans of several relations in one aggregation and one anti join.
+
+    ``children`` holds (child table, column, relation name); ``parents`` holds
+    (parent keys with a single column ``key``, relation name).  Child values are
+    tagged with their relation and counted per (relation, value) with map-side
+    combining, then anti-joined with the tagged parent keys.
+    """
+    tagged = reduce(DataFrame.unionByName, [
+        c.where(F.col(col).isNotNull()).select(F.lit(rel).alias("relation"),
+                                               F.col(col).cast("bigint").alias("missing_value"))
+        for c, col, rel in children])
+    counts = tagged.groupBy("relation", "missing_value").agg(F.count(F.lit(1)).alias("child_rows"))
+    keys = reduce(DataFrame.unionByName, [
+        p.select(F.lit(rel).alias("relation"), F.col("key").cast("bigint").alias("missing_value"))
+        for p, rel in parents]).distinct()
+    return counts.join(keys, ["relation", "missing_value"], "left_anti").select("relation", "missing_value", "child_rows")
+
+
 def rule_violations(df: DataFrame, rules: dict[str, Column], id_col: str = "id") -> DataFrame:
     """(rule, row_id) where a rule is false; a null result passes."""
     failed = _failed({name: ~rule for name, rule in rules.items()})

@@ -64,7 +64,7 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         (t("shop_users"), "status_id", dict_ids("status"), "shop_users.status_id"),
         (t("quiz_tests"), "category_fk", dict_ids("quiz_category"), "quiz_tests.category_fk"),
     ]
-    return _union([v.orphans(c, col, p, rel) for c, col, p, rel in relations])
+    return v.orphans_many([(c, col, rel) for c, col, _, rel in relations], [(p, rel) for _, _, p, rel in relations])
 
 
 def check_row_rules(spark: SparkSession, base_dir: str) -> DataFrame:
