@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastline.operators.ranking import _LOW_BITS, global_position
+from roastline.operators.ranking import global_position, sorted_and_tagged
 
 
 def fill_down(df: DataFrame, order: list[Column], value: str) -> DataFrame:
@@ -16,9 +16,7 @@ def fill_down(df: DataFrame, order: list[Column], value: str) -> DataFrame:
     (bounded by the partition count) carries each range's last value into the
     ranges after it.  Rows before any non-null value stay null.
     """
-    tagged = (df.orderBy(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
+    tagged = sorted_and_tagged(df, order)
     in_range = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
     filled = tagged.withColumn("_local", F.last(value, ignorenulls=True).over(in_range))
     last_per_range = tagged.groupBy("_part").agg(
@@ -46,9 +44,7 @@ def with_next(df: DataFrame, group: list[str], order: list[str], cols: list[str]
     """
     keys = group + order
     payload = F.struct(*[F.col(c) for c in dict.fromkeys(group + cols)])
-    tagged = (df.orderBy(*keys)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
+    tagged = sorted_and_tagged(df, [F.col(k) for k in keys])
     in_range = Window.partitionBy("_part").orderBy("_mid")
     ahead = tagged.withColumn("_nx", F.lead(payload).over(in_range))
     firsts = tagged.groupBy("_part").agg(F.min_by(payload, F.col("_mid")).alias("_first"))

@@ -6,7 +6,10 @@ sort it, tag each row with ``monotonically_increasing_id`` (partition index
 in the upper bits, position inside the partition in the lower 33 bits), count
 rows per partition - a table with one row per partition, so its size is
 bounded by the partition count - and add each partition's running offset.
-The sorted subtree is shared by both branches, so Spark reuses one exchange.
+The sorted, tagged rows are checkpointed once into the shared checkpoint
+folder, so the counting branch and the numbering branch read the same
+stable copy instead of sorting twice (and a lost executor cannot make the
+two branches cut different ranges).
 """
 
 from __future__ import annotations
@@ -14,9 +17,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roastline.session import checkpoint_root
+
 _LOW_BITS = 33
 
 
+def sorted_and_tagged(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows sorted by ``order`` with ``_mid`` (monotonic id) and ``_part`` (range index), checkpointed."""
+    checkpoint_root(df.sparkSession)
+    tagged = (df.orderBy(*order)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
+    return tagged.checkpoint(eager=True)
+
+
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     dtype: str = "int") -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order`` across the whole table.
@@ -25,9 +39,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     numbering to be deterministic.  ``dtype`` is the type of the number
     (``bigint`` where counts may pass two billion).
     """
-    tagged = (df.orderBy(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
+    tagged = sorted_and_tagged(df, order)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single ordered window over it is cheap and bounded.
     offsets = sizes.select(
