@@ -1,9 +1,10 @@
 """Order-line building blocks shared by the sales reports.
 
 ``order_lines`` is the largest table and may hold late-appended copies of a
-line (same id).  Lines are de-duplicated once and joined to their order in a
-single shuffle: the lines are hash-partitioned by ``order_id``, which already
-satisfies both the de-duplication on (order_id, id) and the join on order_id.
+line (same id).  Copies are removed with a de-duplication on the line id,
+which Spark combines on the map side first, so even a very large group of
+copies leaves each task as one row.  The join to the order then shuffles by
+order_id, where adaptive execution can split a hot order across tasks.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Each order line once; copies share every column, hence also order_id."""
-    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    """Each order line once; copies share every column."""
+    return lines.dropDuplicates(["id"])
 
 
 def lines_of_orders(lines: DataFrame, orders: DataFrame,
