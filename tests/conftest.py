@@ -4,11 +4,12 @@ import time
 
 import pytest
 
+from roastline.session import build_session
+
+# Collected timestamps are shown in the process time zone; the shop's data is UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from roastline.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
