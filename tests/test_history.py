@@ -53,6 +53,7 @@ def test_fill_down_and_numbering(spark):
 
 
 def test_dense_rank_within_groups(spark):
+    # Made-up values with ties and a null.
     df = spark.createDataFrame([(1, 5), (1, 5), (1, 3), (1, None), (2, 9), (2, 1)], "g int, v int").repartition(4)
     got = Counter((r.g, r.v, r.rank) for r in dense_rank_within(df, "g", "v").collect())
     assert got == Counter([(1, 5, 1), (1, 5, 1), (1, 3, 2), (1, None, 3), (2, 9, 1), (2, 1, 2)])

@@ -21,6 +21,7 @@ def test_lag_skips_missing_year(spark):
     import datetime as dt
     from decimal import Decimal
     utc = dt.timezone.utc
+    # Made-up orders: a skipped year, a cancelled order and a user whose sums are all null.
     rows = [Row(user_id=1, dttmcr=dt.datetime(2022, 5, 1, tzinfo=utc), last_status_id=8, order_sum=Decimal("10.0000")),
             Row(user_id=1, dttmcr=dt.datetime(2024, 5, 1, tzinfo=utc), last_status_id=8, order_sum=Decimal("5.0000")),
             Row(user_id=1, dttmcr=dt.datetime(2023, 5, 1, tzinfo=utc), last_status_id=7, order_sum=Decimal("99.0000")),
