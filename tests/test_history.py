@@ -57,3 +57,21 @@ def test_dense_rank_within_groups(spark):
     df = spark.createDataFrame([(1, 5), (1, 5), (1, 3), (1, None), (2, 9), (2, 1)], "g int, v int").repartition(4)
     got = Counter((r.g, r.v, r.rank) for r in dense_rank_within(df, "g", "v").collect())
     assert got == Counter([(1, 5, 1), (1, 5, 1), (1, 3, 2), (1, None, 3), (2, 9, 1), (2, 1, 2)])
+
+
+def test_game_scores_with_bounded_state(spark, sf_dir, tmp_path):
+    import os
+    from roastline.operators.quiz import questions_table
+    from roastline.sources.tables import read_table
+    from roastline.streaming import jobs
+    from roastline.plans import quiz
+    answers = read_table(spark, sf_dir, "quiz_answers")
+    source = str(tmp_path / "src")
+    answers.repartition(3).write.parquet(source)
+    stream = spark.readStream.schema(answers.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    out = str(tmp_path / "out")
+    jobs.maintain_game_scores(stream, questions_table(read_table(spark, sf_dir, "quiz_tests")),
+                              str(tmp_path / "ckpt"), out, game_ttl="3650 days")
+    got = {r.game_fk: r.right_answers for r in jobs.game_scores_table(spark, out).collect()}
+    want = {r.game_fk: r.right_answers for r in quiz.game_results(spark, sf_dir).collect()}
+    assert got == want and os.path.isdir(out)
