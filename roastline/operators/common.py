@@ -43,7 +43,3 @@ def fixed_dim(df: DataFrame) -> DataFrame:
     """
     return F.broadcast(df)
 
-
-def dense_rank_desc(value: str) -> Column:
-    """Descending dense rank helper expression (nulls last)."""
-    return F.desc_nulls_last(value)

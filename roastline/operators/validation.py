@@ -41,20 +41,6 @@ def duplicate_keys(df: DataFrame, key_name: str, columns: list[str]) -> DataFram
                     "copies"))
 
 
-def orphans(child: DataFrame, column: str, parent_keys: DataFrame, relation: str) -> DataFrame:
-    """Child values naming no parent key, with the number of child rows holding each.
-
-    The child is aggregated per value first, so a hot value costs one row
-    before the anti join.  ``parent_keys`` has a single column ``key``.
-    """
-    counts = (child.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).cast("bigint").alias("missing_value"))
-              .agg(F.count(F.lit(1)).alias("child_rows")))
-    keys = parent_keys.select(F.col("key").cast("bigint").alias("missing_value")).distinct()
-    return (counts.join(keys, "missing_value", "left_anti")
-            .select(F.lit(relation).alias("relation"), "missing_value", "child_rows"))
-
-
 def orphans_many(children: list[tuple[DataFrame, str, str]], parents: list[tuple[DataFrame, str]]) -> DataFrame:
     """Orphans of several relations in one aggregation and one anti join.
 

@@ -30,7 +30,3 @@ def lookup(spark: SparkSession, base_dir: str, dictionary: str,
     return (lk.where(F.col("dict") == dictionary)
               .select(F.col("id").alias(id_col), F.col("name").alias(name_col)))
 
-
-def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """Collapse rows that repeat the same id (they are copies appended late)."""
-    return df.dropDuplicates([key])

@@ -77,3 +77,15 @@ def test_order_json_export_matches_python(spark, sf_dir):
         assert all(list(x) == ["id", "warehouse_id", "amount", "sum"] for x in p["lines"])
     text = orders.order_json_export(spark, sf_dir).where("id = 1").first().payload
     assert ", " not in text and ": " not in text
+
+
+def test_document_updates_report_matched_and_modified(spark, sf_dir):
+    from roastline.plans import documents
+    first_id = spark.read.parquet(os.path.join(sf_dir, "customer_docs.parquet")).agg(F.min("_id")).first()[0]
+    coll = documents.docs_add_to_set(spark, sf_dir, doc_id=first_id, tag="zephyr-made-up")
+    counts = documents.update_counts(spark, coll).first()
+    assert (counts.matched, counts.modified) == (1, 1)
+    doc = coll.where(F.col("_id") == first_id).first()
+    assert doc.tags[-1] == "zephyr-made-up" and doc.friends[-1].name == "New Friend"
+    same = documents.docs_set_field(spark, sf_dir, doc_id="no-such-id")
+    assert tuple(documents.update_counts(spark, same).first()) == (0, 0)
