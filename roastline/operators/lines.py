@@ -18,6 +18,16 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["id"])
 
 
+def unique_lines_by_order(lines: DataFrame) -> DataFrame:
+    """Each order line once, hash-partitioned by order for jobs that group whole orders.
+
+    Copies share their order, so removing them inside the order partitioning
+    costs no extra shuffle; use it only where a whole order ends up in one
+    group anyway (such as one output row per order).
+    """
+    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+
+
 def lines_of_orders(lines: DataFrame, orders: DataFrame,
                     order_filter: Column | None = None,
                     order_cols: tuple[str, ...] = ("dttmcr",)) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.operators.common import fixed_dim, in_year, on_dates, ts_at
-from roastline.operators.lines import lines_of_orders, unique_lines, units_by_position
+from roastline.operators.lines import lines_of_orders, unique_lines, unique_lines_by_order, units_by_position
 from roastline.sources.tables import lookup, read_table
 
 ORDER_COLUMNS = ["id", "dttmcr", "user_id", "order_sum", "pay_method_id", "ship_method_id",
@@ -146,7 +146,7 @@ def new_shipments_view(spark: SparkSession, base_dir: str, as_of: str = "2024-12
 
 def order_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order as compact JSON with its lines as an array sorted by line id."""
-    lines = unique_lines(read_table(spark, base_dir, "order_lines"))
+    lines = unique_lines_by_order(read_table(spark, base_dir, "order_lines"))
     per_order = lines.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct("id", "warehouse_id", "amount", "sum"))).alias("lines"))
     orders = read_table(spark, base_dir, "shop_orders")
