@@ -95,3 +95,13 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_dir, duck, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql, allow_empty=fn.__name__ in MAY_BE_EMPTY)
+
+
+def test_weekly_sales_in_a_range_match_sql(spark, sf_dir, duck):
+    sql = orders.SALES_REPORT_SQL.replace("date_trunc('month'", "date_trunc('week'").replace(
+        "GROUP BY sp.manufacturer_id",
+        "WHERE CAST(o.dttmcr AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2023-02-01' AND DATE '2023-04-30'\n"
+        "GROUP BY sp.manufacturer_id")
+    df = orders.sales_report(spark, sf_dir, begin="2023-02-01", end="2023-04-30", granularity="week")
+    assert_same(df, duck, sql)
+    assert all(r.period.weekday() == 0 for r in df.select("period").distinct().collect())
