@@ -174,7 +174,8 @@ def orders_with_all_products(spark: SparkSession, base_dir: str,
         # The default list is the products of positions 1 and 2: at most two values.
         wanted = sorted({r.product_id for r in stock.where(F.col("warehouse_id").isin(1, 2)).collect()})
     orders = read_table(spark, base_dir, "shop_orders").select(F.col("id").alias("order_id"))
-    pairs = (read_table(spark, base_dir, "order_lines").select("order_id", "warehouse_id")
+    # Distinct (order, position) pairs first: repeated positions and copies shrink on the map side.
+    pairs = (read_table(spark, base_dir, "order_lines").select("order_id", "warehouse_id").dropDuplicates()
              .join(stock, "warehouse_id").select("order_id", "product_id").dropDuplicates()
              .join(orders, "order_id", "left_semi"))
     per_order = pairs.groupBy("order_id").agg(
