@@ -19,7 +19,9 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Join, broadcasting ``small`` only when a count proves it is small.
 
     The count is one cheap aggregate job over ``small``; beyond the limit the
-    join falls back to a shuffle join with adaptive skew splitting.
+    join falls back to a shuffle join with adaptive skew splitting.  The row
+    limit assumes a narrow side (a few keys and short values, as for price-list
+    headers or question keys with their answers); project wide sides first.
     """
     if small.count() <= max_rows:
         small = F.broadcast(small)
