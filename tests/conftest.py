@@ -38,13 +38,28 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_over(folder):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(sf_dir):
+    for name in os.listdir(folder):
         if name.endswith(".parquet"):
             view = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, name)}')")
+            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_over(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)

@@ -97,6 +97,11 @@ def test_job_matches_sql(spark, sf_dir, duck, fn, sql):
     assert_same(fn(spark, sf_dir), duck, sql, allow_empty=fn.__name__ in MAY_BE_EMPTY)
 
 
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, fn, sql):
+    assert_same(fn(spark, odd_dir), duck_odd, sql, allow_empty=fn.__name__ in MAY_BE_EMPTY)
+
+
 def test_weekly_sales_in_a_range_match_sql(spark, sf_dir, duck):
     sql = orders.SALES_REPORT_SQL.replace("date_trunc('month'", "date_trunc('week'").replace(
         "GROUP BY sp.manufacturer_id",
