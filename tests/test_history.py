@@ -75,3 +75,21 @@ def test_game_scores_with_bounded_state(spark, sf_dir, tmp_path):
     got = {r.game_fk: r.right_answers for r in jobs.game_scores_table(spark, out).collect()}
     want = {r.game_fk: r.right_answers for r in quiz.game_results(spark, sf_dir).collect()}
     assert got == want and os.path.isdir(out)
+
+
+def test_last_status_with_bounded_repeat_state(spark, sf_dir, tmp_path):
+    from roastline.sources.tables import read_table
+    from roastline.streaming import jobs
+    history = read_table(spark, sf_dir, "status_history")
+    source = str(tmp_path / "src")
+    history.repartition(3).write.parquet(source)
+    stream = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    out = str(tmp_path / "out")
+    status_ids = list(range(1, 16))
+    jobs.maintain_last_status(stream, status_ids, str(tmp_path / "ckpt"), out, repeat_ttl="3650 days")
+    got = {(r.object_type, r.object_id): (r.status_id, r.changes) for r in jobs.last_status_table(spark, out).collect()}
+    rows = history.where(F.col("status_id").isin(status_ids)).dropDuplicates(["id"])
+    want = {(r.object_type, r.object_id): (r.w.status_id, r.n)
+            for r in rows.groupBy("object_type", "object_id")
+            .agg(F.max(F.struct("dttmcr", "id", "status_id")).alias("w"), F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want
