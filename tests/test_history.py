@@ -47,16 +47,19 @@ def test_fill_down_and_numbering(spark):
     df = _made_up(spark)
     rows = {(r.g, r.i): r.v for r in fill_down(df, [F.col("g"), F.col("i")], "v").collect()}
     assert rows[(1, 3)] == 20 and rows[(2, 1)] == 10 and rows[(2, 3)] == 20 and rows[(3, 1)] == 1990
-    pos = global_position(df, [F.col("g"), F.col("i")]).orderBy("position").collect()
-    assert [r.position for r in pos] == list(range(1, len(pos) + 1))
-    assert [(r.g, r.i) for r in pos] == sorted((r.g, r.i) for r in pos)
+    for small_rows in (0, 10_000):  # the parallel path and the single-window path
+        pos = global_position(df, [F.col("g"), F.col("i")], small_rows=small_rows).orderBy("position").collect()
+        assert [r.position for r in pos] == list(range(1, len(pos) + 1))
+        assert [(r.g, r.i) for r in pos] == sorted((r.g, r.i) for r in pos)
 
 
 def test_dense_rank_within_groups(spark):
     # Made-up values with ties and a null.
     df = spark.createDataFrame([(1, 5), (1, 5), (1, 3), (1, None), (2, 9), (2, 1)], "g int, v int").repartition(4)
-    got = Counter((r.g, r.v, r.rank) for r in dense_rank_within(df, "g", "v").collect())
-    assert got == Counter([(1, 5, 1), (1, 5, 1), (1, 3, 2), (1, None, 3), (2, 9, 1), (2, 1, 2)])
+    want = Counter([(1, 5, 1), (1, 5, 1), (1, 3, 2), (1, None, 3), (2, 9, 1), (2, 1, 2)])
+    for small_rows in (0, 10_000):  # the parallel path and the window path
+        got = Counter((r.g, r.v, r.rank) for r in dense_rank_within(df, "g", "v", small_rows=small_rows).collect())
+        assert got == want
 
 
 def test_game_scores_with_bounded_state(spark, sf_dir, tmp_path):
