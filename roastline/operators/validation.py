@@ -41,22 +41,27 @@ def duplicate_keys(df: DataFrame, key_name: str, columns: list[str]) -> DataFram
                     "copies"))
 
 
-def orphans_many(children: list[tuple[DataFrame, str, str]], parents: list[tuple[DataFrame, str]]) -> DataFrame:
+def orphans_many(children: list[tuple[DataFrame, list[tuple[str, str]]]],
+                 parents: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Orphans of several relations in one aggregation and one anti join.
 
-    ``children`` holds (child table, column, relation name); ``parents`` holds
-    (parent keys with a single column ``key``, relation name).  Child values are
-    tagged with their relation and counted per (relation, value) with map-side
+    ``children`` holds (child table, [(column, relation name), ...]): each child
+    table is read once and its references are exploded into (relation, value)
+    rows.  ``parents`` holds (parent keys with a single column ``key``,
+    [relation names]), each parent read once for all relations it serves.  Values are counted per (relation, value) with map-side
     combining, then anti-joined with the tagged parent keys.
     """
-    tagged = reduce(DataFrame.unionByName, [
-        c.where(F.col(col).isNotNull()).select(F.lit(rel).alias("relation"),
-                                               F.col(col).cast("bigint").alias("missing_value"))
-        for c, col, rel in children])
+    def refs(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(rel).alias("relation"), F.col(col).cast("bigint").alias("missing_value"))
+                          for col, rel in columns])
+        return (df.select(F.inline(pairs))
+                .where(F.col("missing_value").isNotNull()))
+    tagged = reduce(DataFrame.unionByName, [refs(df, cols) for df, cols in children])
     counts = tagged.groupBy("relation", "missing_value").agg(F.count(F.lit(1)).alias("child_rows"))
     keys = reduce(DataFrame.unionByName, [
-        p.select(F.lit(rel).alias("relation"), F.col("key").cast("bigint").alias("missing_value"))
-        for p, rel in parents]).distinct()
+        p.select(F.explode(F.array(*[F.lit(r) for r in rels])).alias("relation"),
+                 F.col("key").cast("bigint").alias("missing_value"))
+        for p, rels in parents]).distinct()
     return counts.join(keys, ["relation", "missing_value"], "left_anti").select("relation", "missing_value", "child_rows")
 
 

@@ -53,18 +53,26 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def dict_ids(d):
         return t("lookups").where(F.col("dict") == d).select(F.col("id").alias("key"))
-    relations = [
-        (t("stock_positions"), "product_id", ids("shop_products"), "stock_positions.product_id"),
-        (t("stock_positions"), "status_id", dict_ids("status"), "stock_positions.status_id"),
-        (t("product_categories"), "product_id", ids("shop_products"), "product_categories.product_id"),
-        (t("product_categories"), "category_id", dict_ids("category"), "product_categories.category_id"),
-        (t("order_lines"), "order_id", ids("shop_orders"), "order_lines.order_id"),
-        (t("order_lines"), "warehouse_id", ids("stock_positions"), "order_lines.warehouse_id"),
-        (t("shop_orders"), "user_id", ids("shop_users"), "shop_orders.user_id"),
-        (t("shop_users"), "status_id", dict_ids("status"), "shop_users.status_id"),
-        (t("quiz_tests"), "category_fk", dict_ids("quiz_category"), "quiz_tests.category_fk"),
+    children = [
+        (t("stock_positions"), [("product_id", "stock_positions.product_id"),
+                                ("status_id", "stock_positions.status_id")]),
+        (t("product_categories"), [("product_id", "product_categories.product_id"),
+                                   ("category_id", "product_categories.category_id")]),
+        (t("order_lines"), [("order_id", "order_lines.order_id"), ("warehouse_id", "order_lines.warehouse_id")]),
+        (t("shop_orders"), [("user_id", "shop_orders.user_id")]),
+        (t("shop_users"), [("status_id", "shop_users.status_id")]),
+        (t("quiz_tests"), [("category_fk", "quiz_tests.category_fk")]),
     ]
-    return v.orphans_many([(c, col, rel) for c, col, _, rel in relations], [(p, rel) for _, _, p, rel in relations])
+    parents = [
+        (ids("shop_products"), ["stock_positions.product_id", "product_categories.product_id"]),
+        (dict_ids("status"), ["stock_positions.status_id", "shop_users.status_id"]),
+        (dict_ids("category"), ["product_categories.category_id"]),
+        (ids("shop_orders"), ["order_lines.order_id"]),
+        (ids("stock_positions"), ["order_lines.warehouse_id"]),
+        (ids("shop_users"), ["shop_orders.user_id"]),
+        (dict_ids("quiz_category"), ["quiz_tests.category_fk"]),
+    ]
+    return v.orphans_many(children, parents)
 
 
 def check_row_rules(spark: SparkSession, base_dir: str) -> DataFrame:
