@@ -67,6 +67,7 @@ def _among(word: str, limit: int, plain: tuple[str, ...], after_a: tuple[str, ..
 
 
 def stem_russian(word: str) -> str:
+    """Snowball Russian stem of one lower-cased word (ё is read as е)."""
     word = word.replace("ё", "е")
     rv, _, r2 = _regions(word, RU_VOWELS)
     if rv >= len(word):
@@ -160,6 +161,7 @@ def _longest(w: str, pairs):
 
 
 def stem_english(word: str) -> str:
+    """Snowball English (Porter2) stem of one lower-cased word."""
     if len(word) <= 2:
         return word
     if word in EN_EXCEPTIONS:

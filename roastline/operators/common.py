@@ -12,6 +12,7 @@ def ts_at(value: str) -> Column:
 
 
 def date_at(value: str) -> Column:
+    """A date literal."""
     return F.lit(value).cast("date")
 
 

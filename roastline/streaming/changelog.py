@@ -46,4 +46,5 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
 
 
 def max_struct(*cols: str) -> Column:
+    """The maximum of a struct of columns: the row that wins by their order."""
     return F.max(F.struct(*[F.col(c) for c in cols]))
