@@ -74,6 +74,26 @@ def stemmed_vocabulary(tokens: DataFrame) -> DataFrame:
     return tokens.select("term").distinct().withColumn("stem", stem_tokens(F.col("term")))
 
 
+def could_reduce_to(term, stems: list[str]):
+    """Exact pre-filter: False only for tokens whose stem cannot be one of ``stems``.
+
+    The Russian rules only delete suffixes (after reading ё as е), so a
+    Cyrillic token reduces to a Cyrillic stem only if it starts with it.
+    English stems of Latin tokens may rewrite endings, so every Latin token
+    stays a candidate when a Latin stem is wanted; other tokens are unchanged
+    by stemming and must equal a stem.  Cyrillic and Latin stems never meet.
+    """
+    cyrillic = [w for w in stems if regex.search(r"\p{Cyrillic}", w)]
+    latin = [w for w in stems if regex.search(r"[a-z]", w) and w not in cyrillic]
+    normalized = F.translate(term, "ё", "е")
+    cond = term.isin(stems)
+    for w in cyrillic:
+        cond = cond | normalized.startswith(w)
+    if latin:
+        cond = cond | term.rlike("[a-z]")
+    return cond
+
+
 def product_search_all_terms(spark: SparkSession, base_dir: str,
                              terms: tuple[str, ...] = ("кефирия", "арабика")) -> DataFrame:
     """Products whose name plus description holds every stemmed query term (inflections match).
@@ -84,7 +104,7 @@ def product_search_all_terms(spark: SparkSession, base_dir: str,
     products = read_table(spark, base_dir, "shop_products").where(F.col("descr_text").isNotNull())
     text = products.select("id", F.concat(F.col("product"), F.lit(" "), F.col("descr_text")).alias("text"))
     tokens = text.select("id", F.explode(F.array_distinct(word_tokens(F.col("text")))).alias("term"))
-    vocab = stemmed_vocabulary(tokens).where(F.col("stem").isin(wanted))
+    vocab = stemmed_vocabulary(tokens.where(could_reduce_to(F.col("term"), wanted))).where(F.col("stem").isin(wanted))
     matched = tokens.join(vocab, "term")
     per_product = matched.groupBy("id").agg(F.count_distinct("stem").alias("found"))
     ids = per_product.where(F.col("found") == len(wanted)).select("id")

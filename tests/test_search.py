@@ -59,3 +59,14 @@ def test_postings_law_token_count(spark):
     df = spark.createDataFrame(rows, "id bigint, product string, descr_text string")
     got = {(r.term, r.id): r.tf for r in search.postings(search.product_text(df)).collect()}
     assert got == {("кофе", 1): 1, ("ёжик", 1): 3, ("coffee", 1): 1, ("tea", 2): 1, ("42", 2): 1}
+
+
+def test_prefilter_keeps_every_token_that_can_reach_a_stem(spark):
+    from pyspark.sql import functions as F
+    # Made-up tokens: inflections, ё, Latin words and digits.
+    words = ["кефирия", "кефирию", "кефир", "кефирный", "арабикой", "ёлками", "елка", "running", "runs",
+             "happy", "42", "кофе", "tea"]
+    stems = sorted({stem(w) for w in ["кефирия", "ёлка", "run", "happy", "42"]})
+    df = spark.createDataFrame([(w,) for w in words], "term string")
+    kept = {r.term for r in df.where(search.could_reduce_to(F.col("term"), stems)).collect()}
+    assert {w for w in words if stem(w) in stems} <= kept
