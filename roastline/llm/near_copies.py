@@ -5,10 +5,11 @@ gives all coordinates of the signature at once.  Bands of equal coordinates prop
 and each link is confirmed on the full shingle sets.
 
 Texts with the same shingle set are joined into one class first, so thousands of copies cost
-one candidate.  Within a band, texts are first compared with two pivots and linked into
-components; only texts outside a band's largest component are then compared with the others.
-All pairs of a band that could still join two components are therefore examined, without
-ever listing the pairs within a large group of near copies.
+one candidate.  Within a band, texts are first compared with two pivots, the first one and the
+one that meets most others, and linked into components.  Then the texts outside a band's largest
+component are paired with the others, unless the shingles that a text has to itself rule a link
+out.  All pairs that could still join two components are therefore examined, without ever listing
+the pairs within a large group of near copies.
 """
 
 from __future__ import annotations
@@ -75,6 +76,25 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _dealt(size: int, buckets: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = shingle_sets(batch["text"].tolist(), size)
+            flat, docs = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in sets])
+            bucket = (flat % np.uint64(buckets)).astype(np.int64)
+            for b in np.unique(bucket):
+                yield pd.DataFrame({"bucket": [b], "shingles": [flat[bucket == b].view(np.int64)], "docs": [docs[bucket == b]]})
+    return run
+
+
+def _held_elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
+    """How many of its shingles in this bucket each document shares with any other."""
+    flat, docs = np.concatenate(rows["shingles"].to_list()), np.concatenate(rows["docs"].to_list())
+    _, at, count = np.unique(flat, return_inverse=True, return_counts=True)
+    ids, shared = np.unique(docs[count[at] > 1], return_counts=True)
+    return pd.DataFrame({"rep": ids, "shared": shared})
+
+
 def components(links: DataFrame) -> DataFrame:
     """The least reachable id (``root``) of every id in ``links`` (a, b), in logarithmically many steps."""
     both = saved(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
@@ -104,8 +124,12 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
                     .agg(F.min("doc_id").alias("rep"), F.min("n_shingles").alias("n")), "classes")
     bands = (known.join(classes.withColumnRenamed("class", "of"), (F.col("class") == F.col("of")) & (F.col("doc_id") == F.col("rep")))
              .select("rep", "n", F.explode("bands").alias("band")))
-    shared = bands.groupBy("band").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    placed = saved(bands.join(shared, "band"), "bands")
+    shared = bands.groupBy("band").agg(F.min("rep").alias("low"), F.count("*").alias("crowd")).where("crowd > 1")
+    crowded = saved(bands.join(shared, "band"), "crowded")
+    # The text that others were copied from meets more of them than they meet each other.
+    known_by = crowded.groupBy("rep").agg(F.sum("crowd").alias("meets"))
+    tops = crowded.join(known_by, "rep").groupBy("band").agg(F.max(F.struct("meets", "rep"))["rep"].alias("top"))
+    placed = saved(crowded.drop("crowd").join(tops, "band"), "bands")
     # Only texts that share a band with another are ever compared.
     texts = saved(plain.join(placed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
 
@@ -117,7 +141,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     def pair(x: str, y: str) -> list:
         return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
-    tried = saved(placed.select("rep", F.explode(F.array("low", "high")).alias("pivot")).where("rep <> pivot")
+    tried = saved(placed.select("rep", F.explode(F.array("low", "top")).alias("pivot")).where("rep <> pivot")
                   .select(*pair("rep", "pivot")).distinct(), "pairs")
     links = confirmed(tried)
     roots = components(links).withColumnRenamed("id", "rep")
@@ -125,8 +149,17 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     parts = (rooted.groupBy("band", "root").agg(F.count("*").alias("size"))
              .groupBy("band").agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("parts")))
     apart = saved(rooted.join(parts.where("parts > 1").select("band", F.col("most.root").alias("main")), "band"), "apart")
-    outside = apart.where("root <> main").select("band", F.col("rep").alias("x"), F.col("root").alias("x_root"), F.col("n").alias("x_n"))
-    could = (F.col("x_root") != F.col("root")) & (100 * F.least("x_n", "n") >= percent * F.greatest("x_n", "n"))
+    left = apart.select(F.col("rep").alias("doc_id")).distinct()
+    dealt = texts.join(left, "doc_id", "left_semi").distinct().mapInPandas(
+        _dealt(size, 1 + left.count() // 20_000), "bucket long, shingles array<long>, docs array<long>")
+    shared = (dealt.groupBy("bucket").applyInPandas(_held_elsewhere, "rep long, shared long")
+              .groupBy("rep").agg(F.sum("shared").alias("shared")))
+    apart = saved(apart.join(shared, "rep"), "apart")
+    outside = apart.where("root <> main").select(
+        "band", F.col("rep").alias("x"), F.col("root").alias("x_root"), F.col("n").alias("x_n"), F.col("shared").alias("x_shared"))
+    # The intersection is at most what either text shares with any other.
+    most = F.least("shared", "x_shared", "n", "x_n")
+    could = (F.col("x_root") != F.col("root")) & (100 * most >= percent * (F.col("n") + F.col("x_n") - most))
     rest = apart.join(outside, "band").where(could).select(*pair("x", "rep")).distinct().join(tried, ["a", "b"], "left_anti")
     roots = components(links.union(confirmed(saved(rest, "pairs")))).withColumnRenamed("id", "rep")
     rooted = classes.join(roots, "rep", "left").select("class", F.coalesce("root", "rep").alias("root"))

@@ -187,7 +187,8 @@ def _listed(found) -> list:
 
 def _rows(batch: int, bounds: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     used = np.flatnonzero(np.diff(bounds))
-    return pd.DataFrame({"batch": batch, "bucket": used} | {k: [v[bounds[b]:bounds[b + 1]] for b in used] for k, v in columns.items()})
+    return pd.DataFrame({"batch": batch, "bucket": used} | {
+        k: pd.Series([v[bounds[b]:bounds[b + 1]] for b in used], dtype=object) for k, v in columns.items()})
 
 
 def _per_batch(work: Callable[[pd.Series, Batch], pd.DataFrame]):

@@ -50,7 +50,7 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     bounds = np.concatenate([[0], np.searchsorted(starts, last)])
     rolled = words.copy()
     with np.errstate(over="ignore"):
-        for k in range(1, size):
+        for k in range(1, min(size, len(words))):
             rolled[:len(words) - k] = mixed(rolled[:len(words) - k] + np.uint64(k)) + words[k:]
     out = []
     for a, b in zip(bounds[:-1], bounds[1:]):
