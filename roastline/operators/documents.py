@@ -44,7 +44,7 @@ def add_to_set(docs: DataFrame, match: Column, field: str, item: Column) -> Upda
     Existing repeats stay; running it twice equals running it once.
     """
     current = F.coalesce(F.col(field), F.array().cast(docs.schema[field].dataType))
-    present = F.array_contains(current, item)
+    present = F.coalesce(F.array_contains(current, item), F.lit(False))  # unknown if an element is null
     updated = F.when(present, current).otherwise(F.array_append(current, item))
     cols = [F.when(match, updated).otherwise(F.col(field)).alias(field) if c == field else F.col(c)
             for c in docs.columns]

@@ -1,37 +1,15 @@
-"""Join helpers.
-
-Catalyst picks the join algorithm; these helpers only decide when a side may
-be broadcast, and only after measuring it.
-"""
+"""Join and match helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows below which a computed side is broadcast; above it the join shuffles
-# both sides and adaptive execution splits skewed keys.
-BROADCAST_ROWS = 200_000
-
-
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it is small.
-
-    The count is one cheap aggregate job over ``small``; beyond the limit the
-    join falls back to a shuffle join with adaptive skew splitting.  The row
-    limit assumes a narrow side (a few keys and short values, as for price-list
-    headers or question keys with their answers); project wide sides first.
-    """
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
 
 def category_links(links: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct (product_id, category_id) links to known categories."""
     return (links.select("product_id", "category_id").dropDuplicates()
-            .join(F.broadcast(categories.select(F.col("id").alias("category_id"))),
+            .join(categories.select(F.col("id").alias("category_id")),
                   "category_id", "left_semi"))
 
 

@@ -6,7 +6,7 @@ sort it, tag each row with ``monotonically_increasing_id`` (partition index
 in the upper bits, position inside the partition in the lower 33 bits), count
 rows per partition - a table with one row per partition, so its size is
 bounded by the partition count - and add each partition's running offset.
-The sorted, tagged rows are checkpointed once into the shared checkpoint
+The sorted, tagged rows are written once to the shared work
 folder, so the counting branch and the numbering branch read the same
 stable copy instead of sorting twice (and a lost executor cannot make the
 two branches cut different ranges).
@@ -17,36 +17,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastline.session import checkpoint_root
+from roastline.session import work_dir
 
 _LOW_BITS = 33
 
 
 def sorted_and_tagged(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Rows sorted by ``order`` with ``_mid`` (monotonic id) and ``_part`` (range index), checkpointed."""
-    checkpoint_root(df.sparkSession)
+    """Rows sorted by ``order`` with ``_mid`` (monotonic id) and ``_part`` (range index), stored."""
     tagged = (df.orderBy(*order)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_mid", _LOW_BITS)))
-    return tagged.checkpoint(eager=True)
-
-
-# Up to this many rows a single ordered window (one task) numbers a result
-# faster than the parallel path; beyond it the range-partitioned path runs.
-SMALL_ROWS = 1_000_000
+    path = work_dir(df.sparkSession, "sorted")
+    tagged.write.parquet(path)
+    return df.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
-                    dtype: str = "int", small_rows: int = SMALL_ROWS) -> DataFrame:
+                    dtype: str = "int") -> DataFrame:
     """Add a 1-based ``name`` column numbering rows in ``order`` across the whole table.
 
     ``order`` must be a total order (end it with a unique key) for the
     numbering to be deterministic.  ``dtype`` is the type of the number
-    (``bigint`` where counts may pass two billion).  A count decides the
-    path: at most ``small_rows`` rows are numbered by one ordered window.
+    (``bigint`` where counts may pass two billion).
     """
-    if small_rows and df.count() <= small_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(dtype))
     tagged = sorted_and_tagged(df, order)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single ordered window over it is cheap and bounded.
@@ -73,24 +66,18 @@ def top_k(df: DataFrame, order: list[Column], k: int, offset: int = 0,
 
 
 def dense_rank_within(df: DataFrame, group: str, value: str, name: str = "rank",
-                      descending: bool = True, small_rows: int = SMALL_ROWS) -> DataFrame:
+                      descending: bool = True) -> DataFrame:
     """Dense rank of ``value`` inside each ``group`` (nulls last), computed in parallel.
 
     A window partitioned by a low-cardinality group runs in one task per
     group.  Instead, the distinct (group, value) pairs are numbered globally
     in (group, value) order; a pair's dense rank is its number minus the
     first number of its group, plus one.  Rows meet their rank through a
-    null-safe join on (group, value).  When the distinct pairs number at most
-    ``small_rows``, a window partitioned by group ranks the pairs instead.
+    null-safe join on (group, value).
     """
     v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     pairs = df.select(group, value).distinct()
-    if small_rows and pairs.count() <= small_rows:
-        ranks = pairs.select(F.col(group).alias("_g"), F.col(value).alias("_v"),
-                             F.dense_rank().over(Window.partitionBy(group).orderBy(v)).cast("int").alias(name))
-        cond = df[group].eqNullSafe(ranks["_g"]) & df[value].eqNullSafe(ranks["_v"])
-        return df.join(ranks, cond).drop("_g", "_v")
-    numbered = global_position(pairs, [F.col(group).asc_nulls_first(), v], "_p", "bigint", small_rows=0)
+    numbered = global_position(pairs, [F.col(group).asc_nulls_first(), v], "_p", "bigint")
     first = numbered.groupBy(group).agg(F.min("_p").alias("_first"))
     ranks = (numbered.join(first, group)
              .select(F.col(group).alias("_g"), F.col(value).alias("_v"),

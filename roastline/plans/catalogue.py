@@ -7,8 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.operators.common import fixed_dim
-from roastline.operators.joins import category_links, contains_ci, join_checked
+from roastline.operators.joins import category_links, contains_ci
 from roastline.operators.lines import unique_lines, units_by_position
 from roastline.operators.ranking import global_position, top_k
 from roastline.session import work_dir
@@ -113,14 +112,14 @@ def _links(spark, base_dir):
 def products_categories_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every product with each of its categories, keeping products without any."""
     return (_products(spark, base_dir).join(_links(spark, base_dir), "product_id", "left")
-            .join(fixed_dim(_categories(spark, base_dir)), "category_id", "left")
+            .join(_categories(spark, base_dir), "category_id", "left")
             .select("product_id", "product", "category_id", "category"))
 
 
 def products_categories_inner_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links of existing products; unknown categories kept with a null name."""
     return (_products(spark, base_dir).join(_links(spark, base_dir), "product_id", "inner")
-            .join(fixed_dim(_categories(spark, base_dir)), "category_id", "left")
+            .join(_categories(spark, base_dir), "category_id", "left")
             .select("product_id", "product", "category_id", "category"))
 
 
@@ -135,7 +134,7 @@ def products_categories_right(spark: SparkSession, base_dir: str) -> DataFrame:
 def products_categories_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs whose product and category both exist."""
     return (_products(spark, base_dir).join(_links(spark, base_dir), "product_id")
-            .join(fixed_dim(_categories(spark, base_dir)), "category_id")
+            .join(_categories(spark, base_dir), "category_id")
             .select("product_id", "product", "category_id", "category"))
 
 
@@ -219,8 +218,8 @@ def price_lists(stock: DataFrame) -> DataFrame:
 def lines_with_pricelist(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order line with its supplier's price lists valid on the order date (both ends inclusive).
 
-    The price-list headers are broadcast only after a count shows they are few;
-    the join is an equi-join on supplier with a range condition on the date.
+    Dates are checked once per supplier and day that occur; lines then meet their
+    lists on both columns.
     """
     stock = read_table(spark, base_dir, "stock_positions")
     positions = stock.select(F.col("id").alias("warehouse_id"), "supplier_id").where(F.col("supplier_id").isNotNull())
@@ -229,10 +228,9 @@ def lines_with_pricelist(spark: SparkSession, base_dir: str) -> DataFrame:
              .select(F.col("id").alias("line_id"), "warehouse_id", F.to_date("order_date").alias("day"))
              .join(positions, "warehouse_id"))
     lists = price_lists(stock).where(F.col("supplier_id").isNotNull())
-    cond = [lines["supplier_id"] == F.col("pl_supplier"),
-            F.col("day") >= F.col("date_beg"), F.col("day") <= F.col("date_end")]
-    joined = join_checked(lines, lists.withColumnRenamed("supplier_id", "pl_supplier"), cond)
-    return joined.select("line_id", "supplier_id", "pricelist_id", "date_beg", "date_end")
+    valid = (lines.select("supplier_id", "day").distinct().join(lists, "supplier_id")
+             .where((F.col("day") >= F.col("date_beg")) & (F.col("day") <= F.col("date_end"))))
+    return lines.join(valid, ["supplier_id", "day"]).select("line_id", "supplier_id", "pricelist_id", "date_beg", "date_end")
 
 
 def price_as_of(spark: SparkSession, base_dir: str, as_of: str = "2023-06-30") -> DataFrame:
@@ -255,7 +253,7 @@ def products_by_maker(spark: SparkSession, base_dir: str) -> DataFrame:
     names = lookup(spark, base_dir, "manufacturer", "manufacturer_id", "manufacturer")
     return (per_pair.groupBy("manufacturer_id")
             .agg(F.count(F.lit(1)).alias("products"), F.sum("n").cast("bigint").alias("positions"))
-            .join(fixed_dim(names), "manufacturer_id", "left")
+            .join(names, "manufacturer_id", "left")
             .select("manufacturer_id", "manufacturer", "products", "positions"))
 
 
@@ -316,7 +314,7 @@ def _category_prices(spark, base_dir):
 def category_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest and lowest available price and number of priced products per category."""
     return (_category_prices(spark, base_dir)
-            .join(fixed_dim(_categories(spark, base_dir)), "category_id", "left")
+            .join(_categories(spark, base_dir), "category_id", "left")
             .select("category_id", "category", "max_price", "min_price", "products"))
 
 
@@ -346,7 +344,7 @@ def extreme_price_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct links per category with subtotals per category id and a grand total."""
     links = _links(spark, base_dir).dropDuplicates()
-    named = links.join(fixed_dim(_categories(spark, base_dir)), "category_id", "left")
+    named = links.join(_categories(spark, base_dir), "category_id", "left")
     return (named.rollup("category_id", "category")
             .agg(F.count(F.lit(1)).alias("links"),
                  (2 - F.grouping("category_id") - F.grouping("category")).cast("int").alias("level"))
@@ -376,7 +374,7 @@ def products_sorted_collated(spark: SparkSession, base_dir: str, collation: str
 def attribute_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity-attribute-value rows of the catalogue: one per product and parameter."""
     units = lookup(spark, base_dir, "unit", "unit_id", "unit_name")
-    p = read_table(spark, base_dir, "shop_products").join(fixed_dim(units), "unit_id", "left")
+    p = read_table(spark, base_dir, "shop_products").join(units, "unit_id", "left")
     null_i, null_t, null_n = F.lit(None).cast("int"), F.lit(None).cast("string"), F.lit(None).cast("decimal(18,4)")
 
     def row(pid, name, vi, vt, vn):

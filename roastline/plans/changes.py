@@ -61,7 +61,7 @@ def refresh_order_last_status(spark: SparkSession, base_dir: str) -> DataFrame:
                       .where((F.col("dict") == "status") & (F.col("parent_id") == 2))
                       .select(F.col("id").alias("status_id")))
     latest = (read_table(spark, base_dir, "status_history").where(F.col("object_type") == 2)
-              .join(F.broadcast(order_statuses), "status_id", "left_semi")
+              .join(order_statuses, "status_id", "left_semi")
               .groupBy(F.col("object_id").alias("id"))
               .agg(F.max(F.struct("dttmcr", "id", "status_id")).alias("w")))
     orders = read_table(spark, base_dir, "shop_orders")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastline.functions.json_text import whole_json
 from roastline.operators import validation as v
 from roastline.sources.tables import read_table
 
@@ -96,7 +97,7 @@ def check_row_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_amount_is_not_number(config) -> F.Column:
     """True when a config is invalid JSON, or holds a non-numeric custom_questions_amount."""
-    parsed = F.try_parse_json(config)
+    parsed = whole_json(config)
     field = F.try_variant_get(parsed, "$.custom_questions_amount", "variant")
     kind = F.schema_of_variant(field)
     numeric = kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")

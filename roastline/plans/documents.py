@@ -95,11 +95,10 @@ def docs_add_to_set(spark: SparkSession, base_dir: str, doc_id: str = "636600000
     friend_item = F.struct(F.lit(friend[0]).cast("int").alias("id"), F.lit(friend[1]).alias("name"))
     tags = ops.add_to_set(docs, match, "tags", F.lit(tag))
     both = ops.add_to_set(tags.collection, match, "friends", friend_item)
-    counts = docs.agg(
-        F.count_if(match).cast("bigint").alias("matched"),
-        F.count_if(match & ~(F.array_contains(F.coalesce("tags", F.array()), F.lit(tag))
-                             & F.array_contains(F.coalesce("friends", F.array().cast("array<struct<id:int,name:string>>")),
-                                                friend_item))).cast("bigint").alias("modified"))
+    # A null array, or one with a null element, doesn't say that it holds the item.
+    held = [F.coalesce(F.array_contains(c, item), F.lit(False)) for c, item in (("tags", F.lit(tag)), ("friends", friend_item))]
+    counts = docs.agg(F.count_if(match).cast("bigint").alias("matched"),
+                      F.count_if(match & ~(held[0] & held[1])).cast("bigint").alias("modified"))
     return _store(spark, "docs_add_to_set", ops.UpdateResult(both.collection, counts))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.operators.common import fixed_dim, in_year, on_dates, ts_at
+from roastline.operators.common import in_year, on_dates, ts_at
 from roastline.operators.lines import lines_of_orders, unique_lines, unique_lines_by_order, units_by_position
 from roastline.sources.tables import lookup, read_table
 
@@ -45,7 +45,7 @@ def sales_report(spark: SparkSession, base_dir: str, begin: str | None = None,
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.sum("units").cast("bigint").alias("units"),
                  F.round(F.sum("revenue"), 2).cast("decimal(18,2)").alias("revenue"))
-            .join(fixed_dim(makers), "manufacturer_id", "left")
+            .join(makers, "manufacturer_id", "left")
             .select("manufacturer_id", "period", "manufacturer", "lines", "units", "revenue"))
 
 
@@ -94,7 +94,7 @@ def orders_by_status(spark: SparkSession, base_dir: str,
         orders = orders.where(F.col("last_status_id").isin(statuses))
     names = lookup(spark, base_dir, "status", "last_status_id", "status")
     return (orders.groupBy("last_status_id").agg(F.count(F.lit(1)).alias("orders"))
-            .join(fixed_dim(names), "last_status_id", "left")
+            .join(names, "last_status_id", "left")
             .select("last_status_id", "status", "orders"))
 
 
@@ -138,7 +138,7 @@ def new_shipments_view(spark: SparkSession, base_dir: str, as_of: str = "2024-12
     methods = lookup(spark, base_dir, "ship_method", "ship_method_id", "ship_method")
     return (read_table(spark, base_dir, "shop_orders")
             .where((F.col("ship_status_id") == status) & (F.col("dttmcr") >= ts_at(as_of)))
-            .join(fixed_dim(methods), "ship_method_id", "left")
+            .join(methods, "ship_method_id", "left")
             .select("id", "dttmcr", "user_id", "ship_method",
                     F.date_format("ship_date", "dd.MM.yyyy").alias("ship_date"),
                     "ship_price"))
@@ -171,7 +171,7 @@ def supplier_delivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.min("size").cast("bigint").alias("min_delivery"),
                  F.sum("n").cast("bigint").alias("lines"),
                  F.count(F.lit(1)).alias("deliveries"))
-            .join(fixed_dim(names), "supplier_id", "left")
+            .join(names, "supplier_id", "left")
             .select("supplier_id", "supplier", "max_delivery", "min_delivery", "lines", "deliveries"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.operators.common import fixed_dim
 from roastline.operators.joins import contains_ci
 from roastline.operators.ranking import global_position
 from roastline.sources.tables import lookup, read_table
@@ -88,7 +87,7 @@ def public_tests_report(spark: SparkSession, base_dir: str, text: str = "уро
         F.col("is_public") & (F.col("status") == "publicated") & contains_ci("name", text))
     authors = read_table(spark, base_dir, "shop_users").select(F.col("id").alias("user_fk"), F.col("email").alias("author"))
     cats = lookup(spark, base_dir, "quiz_category", "category_fk", "category")
-    rows = (tests.join(authors, "user_fk").join(fixed_dim(cats), "category_fk")
+    rows = (tests.join(authors, "user_fk").join(cats, "category_fk")
             .select("id", F.date_format("created_at", "MM.dd.yyyy").alias("dt_create"), "author",
                     "category", "name", "description", "test_config"))
     return global_position(rows, [F.col("name").asc(), F.col("id").asc()]).select(

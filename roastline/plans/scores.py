@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roastline.operators.common import fixed_dim, ts_at
+from roastline.operators.common import ts_at
 from roastline.operators.ranking import dense_rank_within
 from roastline.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def player_year_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         F.round(F.avg("points"), 2).cast("decimal(38,2)").alias("year_mean"),
         F.min("points").alias("year_low"), F.max("points").alias("year_high"))
     ranked = dense_rank_within(scores, "year", "points")
-    return (ranked.join(fixed_dim(stats), "year")
+    return (ranked.join(stats, "year")
             .select("user_id", F.col("year").cast("int").alias("year"),
                     F.col("points").cast(POINTS).alias("points"),
                     F.col("rank").cast("int").alias("rank"),
@@ -75,7 +75,7 @@ def top_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every user holding the year's greatest points, ties included."""
     scores = player_scores(read_table(spark, base_dir, "shop_orders"))
     best = scores.groupBy("year").agg(F.max("points").alias("points"))
-    return (scores.join(fixed_dim(best), ["year", "points"])
+    return (scores.join(best, ["year", "points"])
             .select(F.col("year").cast("int").alias("year"), "user_id",
                     F.col("points").cast(POINTS).alias("points")))
 

@@ -56,10 +56,11 @@ def product_search_ranked(spark: SparkSession, base_dir: str, query: str = "шо
     n_docs = products.count()
     # One row per query term: bounded by the query, safe to broadcast.
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    scored = (hits.join(F.broadcast(df), "term")
-              .groupBy("id")
-              .agg(F.sum(F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score"))
-              .where(F.col("score") > 0))
+    weight = F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))
+    # The terms are added in one order for every product, so that equal scores are equal to the last digit.
+    parts = [F.coalesce(F.sum(F.when(F.col("term") == t, weight)), F.lit(0.0)) for t in terms]
+    scored = (hits.join(F.broadcast(df), "term").groupBy("id")
+              .agg(sum(parts, F.lit(0.0)).alias("score")).where(F.col("score") > 0))
     return global_position(scored, [F.col("score").desc(), F.col("id").asc()], "rank").select("id", "score", "rank")
 
 
@@ -70,7 +71,8 @@ def stem_batch(tokens: pd.Series) -> pd.Series:
 
 def stemmed_vocabulary(tokens: DataFrame) -> DataFrame:
     """(term, stem) for the distinct terms of ``tokens``; Python sees each term once, in Arrow batches."""
-    stem_tokens = F.pandas_udf(stem_batch, "string")
+    # Called nondeterministic so that filters stay above it and each term is stemmed once.
+    stem_tokens = F.pandas_udf(stem_batch, "string").asNondeterministic()
     return tokens.select("term").distinct().withColumn("stem", stem_tokens(F.col("term")))
 
 

@@ -1,14 +1,13 @@
 """Session setup and the shared work folder.
 
 Jobs that must persist intermediate or final tables write below the folder
-the cluster names in ``spark.checkpoint.dir``; only when that setting is
-absent (a laptop or a test) is a fresh local folder created and registered.
+the cluster names in ``spark.checkpoint.dir``, or else below the warehouse
+folder, which the cluster shares as well.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,7 +46,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, created locally only when none is configured.
+    """The shared checkpoint folder; below the warehouse folder when none is configured.
 
     ``spark.checkpoint.dir`` is a core setting that cannot be changed on a
     running session, so a missing folder is registered with the SparkContext.
@@ -61,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="roastline-"))
+    sc.setCheckpointDir(os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work"))
     return sc.getCheckpointDir()
 
 

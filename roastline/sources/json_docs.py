@@ -14,9 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
-
-from roastline.operators.joins import join_checked
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 CUSTOMER_DOC_SCHEMA = (
     "_id string, index int, guid string, isActive boolean, balance string, picture string, age int, "
@@ -41,20 +39,23 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = tagged.groupBy("file", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file", "block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    return (join_checked(tagged, offsets, ["file", "block"])
+    return (tagged.join(offsets, ["file", "block"])
             .select("file", (F.col("_off") + F.col("_mid") - F.col("_first") + 1).alias("line_number"), "value"))
 
 
 def load_json_lines(spark: SparkSession, path: str, schema: str = CUSTOMER_DOC_SCHEMA) -> LoadResult:
     """Parse JSON Lines with ``schema`` (never inferred); malformed lines are set aside."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    with_corrupt = StructType(list(declared.fields) + [StructField("_corrupt", StringType())])
-    # Blank lines separate nothing in JSON Lines and are skipped, not quarantined.
-    lines = numbered_lines(spark, path).where(F.trim("value") != "")
-    parsed = lines.select("file", "line_number", "value",
-                          F.from_json("value", with_corrupt,
-                                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("d"))
-    bad = F.col("d").isNull() | F.col("d._corrupt").isNotNull()
-    docs = parsed.where(~bad).select(*[F.col(f"d.{f.name}").alias(f.name) for f in declared.fields])
-    quarantine = parsed.where(bad).select("file", "line_number", F.col("value").alias("raw"))
+    # Spark's parser stops after a line's first value, so the line is read as a member with another one after it.
+    wrapped = StructType([StructField("doc", declared), StructField("end", IntegerType()), StructField("_corrupt", StringType())])
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        # Blank lines separate nothing in JSON Lines and are skipped, not quarantined.
+        return lines.where(F.trim("value") != "").withColumn("d", F.from_json(
+            F.concat(F.lit('{"doc":'), "value", F.lit(',"end":1}')), wrapped,
+            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
+    good = F.col("d.doc").isNotNull() & F.col("d._corrupt").isNull() & F.coalesce(F.col("d.end") == 1, F.lit(False))
+    docs = parsed(spark.read.text(path)).where(good).select("d.doc.*")
+    # Only the quarantine needs line numbers.
+    quarantine = parsed(numbered_lines(spark, path)).where(~good).select("file", "line_number", F.col("value").alias("raw"))
     return LoadResult(docs, quarantine)

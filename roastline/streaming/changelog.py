@@ -36,8 +36,10 @@ def run_changelog(updates: DataFrame, checkpoint: str, out_dir: str, name: str =
 def current_rows(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Each key's row from its latest batch; rows of a replayed batch are identical and collapse."""
     log = spark.read.parquet(out_dir)
-    latest = log.groupBy(*keys).agg(F.max("_batch").alias("_batch"))
-    return log.join(latest, keys + ["_batch"]).dropDuplicates(keys).drop("_batch")
+    state = [c for c in log.columns if c not in (*keys, "_batch")]
+    # Grouping keeps null keys, such as that of a truncate; a join would lose them.
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*state), "_batch").alias("_state"))
+    return latest.select(*keys, *[F.col(f"_state.{c}").alias(c) for c in state])
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:

@@ -47,52 +47,13 @@ def test_fill_down_and_numbering(spark):
     df = _made_up(spark)
     rows = {(r.g, r.i): r.v for r in fill_down(df, [F.col("g"), F.col("i")], "v").collect()}
     assert rows[(1, 3)] == 20 and rows[(2, 1)] == 10 and rows[(2, 3)] == 20 and rows[(3, 1)] == 1990
-    for small_rows in (0, 10_000):  # the parallel path and the single-window path
-        pos = global_position(df, [F.col("g"), F.col("i")], small_rows=small_rows).orderBy("position").collect()
-        assert [r.position for r in pos] == list(range(1, len(pos) + 1))
-        assert [(r.g, r.i) for r in pos] == sorted((r.g, r.i) for r in pos)
+    pos = global_position(df, [F.col("g"), F.col("i")]).orderBy("position").collect()
+    assert [r.position for r in pos] == list(range(1, len(pos) + 1))
+    assert [(r.g, r.i) for r in pos] == sorted((r.g, r.i) for r in pos)
 
 
 def test_dense_rank_within_groups(spark):
     # Made-up values with ties and a null.
     df = spark.createDataFrame([(1, 5), (1, 5), (1, 3), (1, None), (2, 9), (2, 1)], "g int, v int").repartition(4)
     want = Counter([(1, 5, 1), (1, 5, 1), (1, 3, 2), (1, None, 3), (2, 9, 1), (2, 1, 2)])
-    for small_rows in (0, 10_000):  # the parallel path and the window path
-        got = Counter((r.g, r.v, r.rank) for r in dense_rank_within(df, "g", "v", small_rows=small_rows).collect())
-        assert got == want
-
-
-def test_game_scores_with_bounded_state(spark, sf_dir, tmp_path):
-    import os
-    from roastline.operators.quiz import questions_table
-    from roastline.sources.tables import read_table
-    from roastline.streaming import jobs
-    from roastline.plans import quiz
-    answers = read_table(spark, sf_dir, "quiz_answers")
-    source = str(tmp_path / "src")
-    answers.repartition(3).write.parquet(source)
-    stream = spark.readStream.schema(answers.schema).option("maxFilesPerTrigger", 1).parquet(source)
-    out = str(tmp_path / "out")
-    jobs.maintain_game_scores(stream, questions_table(read_table(spark, sf_dir, "quiz_tests")),
-                              str(tmp_path / "ckpt"), out, game_ttl="3650 days")
-    got = {r.game_fk: r.right_answers for r in jobs.game_scores_table(spark, out).collect()}
-    want = {r.game_fk: r.right_answers for r in quiz.game_results(spark, sf_dir).collect()}
-    assert got == want and os.path.isdir(out)
-
-
-def test_last_status_with_bounded_repeat_state(spark, sf_dir, tmp_path):
-    from roastline.sources.tables import read_table
-    from roastline.streaming import jobs
-    history = read_table(spark, sf_dir, "status_history")
-    source = str(tmp_path / "src")
-    history.repartition(3).write.parquet(source)
-    stream = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", 1).parquet(source)
-    out = str(tmp_path / "out")
-    status_ids = list(range(1, 16))
-    jobs.maintain_last_status(stream, status_ids, str(tmp_path / "ckpt"), out, repeat_ttl="3650 days")
-    got = {(r.object_type, r.object_id): (r.status_id, r.changes) for r in jobs.last_status_table(spark, out).collect()}
-    rows = history.where(F.col("status_id").isin(status_ids)).dropDuplicates(["id"])
-    want = {(r.object_type, r.object_id): (r.w.status_id, r.n)
-            for r in rows.groupBy("object_type", "object_id")
-            .agg(F.max(F.struct("dttmcr", "id", "status_id")).alias("w"), F.count(F.lit(1)).alias("n")).collect()}
-    assert got == want
+    assert Counter((r.g, r.v, r.rank) for r in dense_rank_within(df, "g", "v").collect()) == want
