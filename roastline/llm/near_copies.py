@@ -57,29 +57,27 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
 def _describe(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = shingle_sets(batch["text"].tolist(), size)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                "class": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "bands": [_bands(s) if len(s) else None for s in sets]})
+            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), _bands(s)) if len(s) else (0, None, None)
+                     for s in shingle_sets(batch["text"], size)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [n for n, _, _ in found],
+                                "class": [c for _, c, _ in found], "bands": [b for _, _, b in found]})
     return run
 
 
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left = shingle_sets(batch["text_a"].tolist(), size)
-            right = shingle_sets(batch["text_b"].tolist(), size)
-            common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right)], np.int64)
-            either = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64) - common
-            yield batch.loc[100 * common >= percent * either, ["a", "b"]]
+            sets = zip(shingle_sets(batch["text_a"], size), shingle_sets(batch["text_b"], size))
+            counts = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sets], np.int64).reshape(-1, 2)
+            common, both = counts.T
+            yield batch.loc[100 * common >= percent * (both - common), ["a", "b"]]
     return run
 
 
 def _dealt(size: int, buckets: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = shingle_sets(batch["text"].tolist(), size)
+            sets = list(shingle_sets(batch["text"], size))
             flat, docs = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in sets])
             bucket = (flat % np.uint64(buckets)).astype(np.int64)
             for b in np.unique(bucket):

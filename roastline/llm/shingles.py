@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 BLANK = np.zeros(256, bool)
@@ -10,7 +12,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_STEP = 1 << 16
+SLICE = 1 << 19  # bytes of text hashed at once; hashing needs about 30 times as much memory
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -34,13 +36,24 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed(out)
 
 
-def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
-    """The distinct ``size``-word shingles of each text, sorted.
+def shingle_sets(texts: Iterable[str | None], size: int) -> Iterator[np.ndarray]:
+    """The distinct ``size``-word shingles of each text, sorted, one text after the other.
 
     Words are runs without ASCII white space, A-Z lower-cased.  A text with fewer words has one
-    shingle of all its words; one without words has none.
+    shingle of all its words; one without words has none.  Only a slice of the texts is hashed at a time.
     """
-    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    raw, held = [], 0
+    for text in texts:
+        raw.append((text or "").encode("utf-8", "surrogatepass"))
+        held += len(raw[-1])
+        if held >= SLICE:
+            yield from _slice_sets(raw, size)
+            raw, held = [], 0
+    if raw:
+        yield from _slice_sets(raw, size)
+
+
+def _slice_sets(raw: list[bytes], size: int) -> list[np.ndarray]:
     data = LOWER[np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)]
     gap = BLANK[data]
     edge = np.flatnonzero(np.diff(np.concatenate([[True], gap]).astype(np.int8)))
