@@ -37,7 +37,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str, str, int]], u
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``word_rule`` to every row.
 
     The fitting site rule with the longest host, then path, decides; where there is none, a word rule
-    does, and else the URL is allowed.  ``rule`` names site rules only.  A null URL or one without ``://`` has an
+    does, and else the URL is allowed.  ``rule`` names site rules only; none fits an empty path.  A null URL or one without ``://`` has an
     empty host and path and is allowed.  Repeated rows are judged alike; an empty table gives an empty result.
     Input columns named like an added one are replaced.
     """
@@ -53,8 +53,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str, str, int]], u
     held = addresses.join(F.broadcast(needs.select("_token").distinct()), "_token").groupBy("_token").count()
     filed = (needs.join(held, "_token", "left").groupBy("_name", "_verdict", "_pattern", "_weight")
              .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "_token"))["_token"].alias("_token")))
-    slashed = F.concat("host", F.when(F.startswith("path", F.lit("/")), F.col("path")).otherwise(F.concat(F.lit("/"), "path")))
-    fits = addresses.join(F.broadcast(filed), "_token").where(F.rlike(slashed, F.col("_pattern")))
+    fits = addresses.join(F.broadcast(filed), "_token").where(F.rlike(F.concat("host", "path"), F.col("_pattern")))
     best = (fits.groupBy("host", "path").agg(F.max(F.struct("_weight", "_name", "_verdict")).alias("_best"))
             .withColumnsRenamed({"host": "_host", "path": "_path"}))
     joined = split.join(best, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left")

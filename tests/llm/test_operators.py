@@ -126,7 +126,7 @@ def test_near_copies_of_odd_rows(odd_docs):
 def test_url_rules(spark):
     rules = [urls.site_rule("allow", "com/"), urls.site_rule("block", "example.com/en/"), urls.word_rule("block", "casino")]
     want = {"http://a.EXAMPLE.com/en/1": ("example.com/en/", "block"), "http://example.com/de": ("com/", "allow"), "x": (None, "allow"), None: (None, "allow"),
-            "http://my-casino.org/": (None, "block"), "http://notexample.com/en/": ("com/", "allow"), "http://example.org?com": (None, "allow")}
+            "http://my-casino.org/": (None, "block"), "http://notexample.com/en/": ("com/", "allow"), "http://example.org?com": (None, "allow"), "http://example.com": (None, "allow")}
     got = urls.filter_urls(spark.createDataFrame([(u, "own") for u in want], "url string, host string"), rules).collect()
     assert {r.url: (r.rule, r.verdict) for r in got} == want
 
