@@ -10,9 +10,12 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -43,81 +46,86 @@ class Bpe:
         self.added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.special = added
         self.tokens = {i: t for t, i in (self.ids | added).items()}
-        self.pairs = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self.pairs = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.joined = [self.ids[a + b] for a, b in model["merges"]]
         self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.letters = _byte_letters()
-        self.known: dict[str, tuple[list[int], str]] = {}
-
-    def _rank(self, a: int, b: int) -> int:
-        return self.pairs.get((a, b), (NEVER, 0))[0]
+        letters = _byte_letters()
+        self.inner, self.final = ([self.ids[letters[b] + end] for b in range(256)] for end in ("", self.suffix))
+        self.merged: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.decoded: dict[str, str] = {}
 
     def merge(self, parts: list[int]) -> list[int]:
         """Join adjacent parts, least rank first and leftmost among equals, until no pair has a rank."""
         if len(parts) > LONG:
             return self._merge_long(parts)
-        ranks = [self._rank(a, b) for a, b in zip(parts, parts[1:])]
+        rank = self.pairs.get
+        ranks = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
         while ranks:
             least = min(ranks)
             if least == NEVER:
                 break
             i = ranks.index(least)
-            parts[i] = self.pairs[parts[i], parts[i + 1]][1]
+            parts[i] = self.joined[least]
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = self._rank(parts[i - 1], parts[i])
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
             if i < len(ranks):
-                ranks[i] = self._rank(parts[i], parts[i + 1])
+                ranks[i] = rank((parts[i], parts[i + 1]), NEVER)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         after, before = [*range(1, len(parts)), -1], [-1, *range(len(parts) - 1)]
-        heap = [(self._rank(a, b), i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (a, b) in self.pairs]
+        heap = [(self.pairs[a, b], i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (a, b) in self.pairs]
         heapq.heapify(heap)
         while heap:
-            _, i, a, b = heapq.heappop(heap)
+            rank, i, a, b = heapq.heappop(heap)
             j = after[i]
             if j < 0 or parts[i] != a or parts[j] != b:
                 continue
-            parts[i], parts[j], after[i] = self.pairs[a, b][1], -1, after[j]
+            parts[i], parts[j], after[i] = self.joined[rank], -1, after[j]
             if after[j] >= 0:
                 before[after[j]] = i
             for x, y in ((before[i], i), (i, after[i])):
                 if x >= 0 and y >= 0 and (parts[x], parts[y]) in self.pairs:
-                    heapq.heappush(heap, (self._rank(parts[x], parts[y]), x, parts[x], parts[y]))
+                    heapq.heappush(heap, (self.pairs[parts[x], parts[y]], x, parts[x], parts[y]))
         return [p for p in parts if p >= 0]
 
     def _encode(self, text: str) -> list[int]:
         out = []
-        for k, part in enumerate(self.added.split(text) if self.added else [text]):
+        for k, part in enumerate(self.added.split(text) if self.added and self.added.search(text) else [text]):
             if k % 2:
                 out.append(self.special[part])
                 continue
             # Letter by letter, so that a final sigma is lower-cased like any other.
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            lowered = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.words.findall(lowered):
-                letters = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
-                letters[-1] += self.suffix
-                out += self.merge([self.ids[x] for x in letters])
+                found = self.merged.get(word)
+                if found is None:
+                    letters = word.encode("utf-8", "surrogatepass")
+                    found = self.merge([self.inner[b] for b in letters[:-1]] + [self.final[letters[-1]]])
+                    if len(word) <= LONG:
+                        self.merged[word] = found
+                out += found
         return out
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' own strings, joined by blanks."""
         return " ".join([self.tokens[i] for i in ids])
 
-    def both(self, texts: list[str | None]) -> Iterator[tuple[list[int], str]]:
+    def both(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str]]:
         """Ids and decoded text of each text.  White space separates words, so those are encoded once each."""
-        for text in texts:
-            ids, decoded = [], []
-            for word in [text] if SEPARATORS.search(text or "") else (text or "").split():
-                found = self.known.get(word)
-                if found is None:
-                    if len(self.known) > CACHED:
-                        self.known.clear()
-                    own = self._encode(word)
-                    found = self.known[word] = (own, self.decode(own))
-                ids += found[0]
-                decoded.append(found[1])
-            yield ids, " ".join(filter(None, decoded))
+        split = [[text] if SEPARATORS.search(text or "") else (text or "").split() for text in texts]
+        for cache in (self.known, self.decoded, self.merged):
+            if len(cache) > CACHED:  # frequent words are met early, so the first ones stay
+                for word in list(cache)[CACHED // 2:]:
+                    del cache[word]
+        for word in set(chain.from_iterable(split)).difference(self.known):
+            ids = self._encode(word)
+            self.known[word], self.decoded[word] = array("i", ids).tobytes(), self.decode(ids)
+        for words in split:
+            yield (np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32),
+                   " ".join(filter(None, map(self.decoded.__getitem__, words))))
 
 
 @lru_cache(maxsize=2)
