@@ -94,17 +94,24 @@ def _held_elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The least reachable id (``root``) of every id in ``links`` (a, b), in logarithmically many steps."""
-    both = saved(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    """The least reachable id (``root``) of every id in ``links`` (a, b), in logarithmically many steps.
+
+    Every id first joins its least neighbour, which leaves few links of a group around one text.
+    """
+    pairs = saved(links.select("a", "b").where("a <> b").distinct(), "links")
+    near = saved(pairs.union(pairs.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("near")), "near")
+    lifted = (pairs.join(near.select(F.col("id").alias("a"), F.col("near").alias("x")), "a")
+              .join(near.select(F.col("id").alias("b"), F.col("near").alias("y")), "b").where("x <> y"))
+    both = saved(lifted.select("x", "y").union(lifted.select("y", "x")).distinct().toDF("a", "b"), "links")
     roots = saved(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
     while True:
-        near = (both.join(roots.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("other")))
-        step = roots.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "other").alias("mid"))
+        other = both.join(roots.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("other"))
+        step = roots.join(other, "id").select("id", F.col("root").alias("old"), F.least("root", "other").alias("mid"))
         jump = roots.select(F.col("id").alias("mid"), F.col("root").alias("far"))
         moved = saved(step.join(jump, "mid", "left").select("id", "old", F.least("mid", F.coalesce("far", "mid")).alias("root")), "roots")
         roots = moved.select("id", "root")
         if moved.where("root <> old").isEmpty():
-            return roots
+            return near.join(roots.withColumnRenamed("id", "near"), "near", "left").select("id", F.coalesce("root", "near").alias("root"))
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -142,7 +149,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     tried = saved(placed.select("rep", F.explode(F.array("low", "top")).alias("pivot")).where("rep <> pivot")
                   .select(*pair("rep", "pivot")).distinct(), "pairs")
     links = confirmed(tried)
-    roots = components(links).withColumnRenamed("id", "rep")
+    known_roots = saved(components(links), "roots")
+    roots = known_roots.withColumnRenamed("id", "rep")
     rooted = placed.join(roots, "rep", "left").select("band", "rep", "n", F.coalesce("root", "rep").alias("root"))
     parts = (rooted.groupBy("band", "root").agg(F.count("*").alias("size"))
              .groupBy("band").agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("parts")))
@@ -159,7 +167,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     most = F.least("shared", "x_shared", "n", "x_n")
     could = (F.col("x_root") != F.col("root")) & (100 * most >= percent * (F.col("n") + F.col("x_n") - most))
     rest = apart.join(outside, "band").where(could).select(*pair("x", "rep")).distinct().join(tried, ["a", "b"], "left_anti")
-    roots = components(links.union(confirmed(saved(rest, "pairs")))).withColumnRenamed("id", "rep")
+    joined = known_roots.toDF("a", "b").union(confirmed(saved(rest, "pairs")))  # one link per id stands for those found before
+    roots = components(joined).withColumnRenamed("id", "rep")
     rooted = classes.join(roots, "rep", "left").select("class", F.coalesce("root", "rep").alias("root"))
     return (known.join(rooted, "class", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))

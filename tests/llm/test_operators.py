@@ -118,6 +118,14 @@ def test_near_copies_equal_brute_force(spark, small_dir):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    star = [(150, i) for i in range(100, 140)]
+    ring = [(200 + i * 7 % 20, 200 + (i + 1) * 7 % 20) for i in range(20)]
+    got = {r.id: r.root for r in near_copies.components(spark.createDataFrame(chain + star + ring + [(5, 4)], "a long, b long")).collect()}
+    assert got == {i: i // 100 * 100 for i in [*range(41), *range(100, 140), 150, *range(200, 220)]}
+
+
 def test_near_copies_of_odd_rows(odd_docs):
     kept = [r.doc_id for r in near_copies.drop_near_copies(odd_docs).collect()]
     assert 2 not in kept and 3 not in kept and {1, 4, 5, 6, 7, None} <= set(kept) and kept.count(4) == 2
