@@ -1,116 +1,79 @@
-"""Approximate nearest neighbours on shifted Hilbert curves.
+"""Nearest neighbours by inner product, found by comparing every query with every vector.
 
-Each curve projects the vectors to a few dimensions of its own, shifts them and orders them along a
-Hilbert curve.  A curve is cut into ranges of about ``range_rows`` vectors.  A query searches its own
-range and the neighbouring ones on every curve, exactly; the findings are merged and ranked again.
+Vectors without strong structure cannot be narrowed down by an index: windows on projections lose
+neighbours unless together they hold about the whole table.  So nothing is left out.  The vectors
+are dealt into ranges by a hash of their ids and the queries into blocks; each pair of a range and a
+block is one matrix product, and the best of all ranges are ranked again.
 
-Work grows in proportion to the rows.  Recall depends on how much of the vectors' order a few
-dimensions keep; ``range_rows``, ``reach`` and ``curves`` trade it against work.
+Work grows with the number of queries times the number of vectors; memory per task does not grow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastline.llm.store import saved
-
-DIMENSIONS, BITS = 5, 12
-
-
-def hilbert_keys(points: np.ndarray) -> np.ndarray:
-    """Positions along the Hilbert curve of integer points with ``BITS`` bits per dimension.
-
-    Follows J. Skilling, "Programming the Hilbert curve" (2004), for all points at once.
-    """
-    x = points.astype(np.int64).T.copy()
-    q = 1 << (BITS - 1)
-    while q > 1:
-        for i in range(len(x)):
-            inside = (x[i] & q) != 0
-            swap = np.where(inside, 0, (x[0] ^ x[i]) & (q - 1))
-            x[0] ^= np.where(inside, q - 1, swap)
-            x[i] ^= swap
-        q >>= 1
-    for i in range(1, len(x)):
-        x[i] ^= x[i - 1]
-    flip, q = np.zeros(x.shape[1], np.int64), 1 << (BITS - 1)
-    while q > 1:
-        flip ^= np.where(x[-1] & q, q - 1, 0)
-        q >>= 1
-    x ^= flip
-    key = np.zeros(x.shape[1], np.int64)
-    for bit in range(BITS - 1, -1, -1):
-        for row in x:
-            key = (key << 1) | ((row >> bit) & 1)
-    return key
+BLOCK_QUERIES = 16384  # queries that meet a range in one task
+AT_ONCE = 256  # queries in one matrix product
 
 
-def _keyed(curves: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for length, part in batch.groupby(batch["vector"].map(len)):  # vectors of other lengths have their own curves
-                vectors = np.stack(part["vector"].to_numpy()).astype(float)
-                unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                for curve in range(curves):
-                    rng = np.random.default_rng([curve, length])
-                    axes = np.linalg.qr(rng.standard_normal((length, min(length, DIMENSIONS))))[0]
-                    near = unit @ axes * np.sqrt(length) / 8 + 0.5 + rng.uniform(-0.1, 0.1, axes.shape[1])
-                    cells = np.clip(near * (1 << BITS), 0, (1 << BITS) - 1)
-                    yield pd.DataFrame({"vec_id": part["vec_id"], "vector": part["vector"], "curve": f"{length}/{curve}", "key": hilbert_keys(cells)})
-    return run
+def _best(near: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+    """Where the scores are that can be among the best ``k`` ids; ids may repeat."""
+    n = k
+    while True:
+        least = np.partition(near, len(near) - n)[len(near) - n] if len(near) > n else -np.inf
+        if least == -np.inf:
+            return np.flatnonzero(near > -np.inf)
+        best = np.flatnonzero(near >= least - 1e-9 * abs(least))
+        if len(np.unique(own[best])) >= k:
+            return best
+        n *= 2
 
 
 def _search(k: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack(rows["vector"].to_numpy()).astype(float)
-        ids, asks = rows["vec_id"].to_numpy(), rows["asks"].to_numpy()
-        found, own = vectors[~asks], ids[~asks]
+        ids, asks = rows["vec_id"].to_numpy(), rows["asks"].to_numpy(bool)
+        found, own, wanted, asking = vectors[~asks], ids[~asks], vectors[asks], ids[asks]
         out = []
-        for at in np.flatnonzero(asks):
-            near = found @ vectors[at]
-            near[own == ids[at]] = -np.inf
-            least = np.partition(near, len(near) - k)[len(near) - k] if len(near) > k else -np.inf
-            best = np.flatnonzero((near >= least - 1e-9 * abs(least)) & (near > -np.inf)) if least > -np.inf else np.flatnonzero(near > -np.inf)
-            exact = (found[best] * vectors[at]).sum(axis=1)  # equal vectors get equal scores
-            order = np.lexsort((own[best], -exact))[:k]
-            out.append(pd.DataFrame({"query_id": ids[at], "vec_id": own[best][order], "score": exact[order]}))
+        for start in range(0, len(wanted) if len(found) else 0, AT_ONCE):
+            for at, near in enumerate(wanted[start:start + AT_ONCE] @ found.T, start):
+                near[own == asking[at]] = -np.inf
+                best = _best(near, own, k)
+                exact = (found[best] * wanted[at]).sum(axis=1)  # equal vectors get equal scores
+                order = np.lexsort((own[best], -exact))
+                order = order[np.sort(np.unique(own[best][order], return_index=True)[1])[:k]]
+                out.append(pd.DataFrame({"query_id": asking[at], "vec_id": own[best][order], "score": exact[order]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     return run
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
-            curves: int = 4, range_rows: int = 16384, reach: int = 1) -> DataFrame:
-    """The ``k`` nearest vectors, by inner product, that are found for each row where ``is_query`` holds.
+            range_rows: int = 8192) -> DataFrame:
+    """The ``k`` nearest vectors, by inner product, of each row where ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id and a query never
     finds its own id.  Null ids and vectors that are null, empty, zero or hold a null or non-finite component
     take no part; only vectors of equal length are compared.  Rows that repeat an id count once, with their best
-    score.  An empty table gives an empty result.
+    score.  An empty table gives an empty result.  About ``range_rows`` vectors are searched at once.
     """
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     plain = (vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
              .where(F.col("vec_id").isNotNull() & sound))
-    keyed = saved(plain.select("vec_id", "vector").mapInPandas(_keyed(curves), "vec_id long, vector array<double>, curve string, key long")
-                  .join(plain.where("asks").select("vec_id").distinct().withColumn("asks", F.lit(True)), "vec_id", "left")
-                  .withColumn("asks", F.coalesce("asks", F.lit(False))), "curves")
-    # Cut points of equal shares; a very frequent key ends several shares and makes one range.
-    shares = 1 + keyed.count() // curves // range_rows
-    ends = F.percentile_approx("key", [i / shares for i in range(1, shares + 1)], max(10000, 20 * shares))
-    cuts = keyed.groupBy("curve").agg(F.array_distinct(ends).alias("cuts"))
-    placed = keyed.join(cuts, "curve").withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("key")))).drop("cuts", "key")
-    # A range can still be that of very many equal vectors: it is searched in parts.
-    parts = placed.groupBy("curve", "range").agg((1 + F.count("*") / (2 * range_rows)).cast("int").alias("parts"))
-    split = placed.join(parts, ["curve", "range"])
-    found = split.select("curve", "range", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector", F.lit(False).alias("asks"))
-    asked = (placed.where("asks").withColumn("range", F.explode(F.sequence(F.col("range") - reach, F.col("range") + reach)))
-             .join(parts, ["curve", "range"])
-             .select("curve", "range", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector", "asks"))
-    hits = (found.unionByName(asked).groupBy("curve", "range", "part").applyInPandas(_search(k), "query_id long, vec_id long, score double")
+    rows, queries = plain.agg(F.count("*"), F.count_if("asks")).first()
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    ranges, blocks = 1 + rows // range_rows, 1 + queries // BLOCK_QUERIES
+    found = plain.select(F.size("vector").alias("length"), dealt(ranges).alias("range"), each(blocks).alias("block"), "vec_id", "vector", F.lit(False).alias("asks"))
+    asked = plain.where("asks").select(F.size("vector").alias("length"), each(ranges).alias("range"), dealt(blocks).alias("block"), "vec_id", "vector", "asks")
+    hits = (found.unionByName(asked).groupBy("length", "range", "block").applyInPandas(_search(k), "query_id long, vec_id long, score double")
             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -153,6 +153,24 @@ def test_neighbours_reach_high_recall(spark):
     assert hits >= 0.9 * 150
 
 
+def test_neighbours_are_complete_in_tables_of_many_ranges(spark):
+    v = np.random.default_rng(6).standard_normal((4000, 32))
+    ids = np.arange(4000)
+    ids[3000:3010] = 7  # a repeated id counts once
+    v[3000:3010] = v[0]
+    found = neighbours.nearest(spark.createDataFrame([(int(i), x.tolist()) for i, x in zip(ids, v)], "vec_id long, embedding array<double>"),
+                               F.col("vec_id") % 200 == 0, k=5, range_rows=100).collect()
+    for i in range(0, 4000, 200):
+        if i == 3000:
+            continue
+        best = {}
+        for other, score in zip(ids, v @ v[i]):
+            if other != i:
+                best[other] = max(score, best.get(other, -np.inf))
+        want = sorted(best, key=lambda x: (-best[x], x))[:5]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == i] == want
+
+
 @pytest.mark.parametrize("run", [
     quality.judge, lines.drop_repeated_lines, lambda d: privacy.pseudonymize(d, "k"), repeats.drop_repeats, near_copies.near_copies,
     lambda d: packing.pack(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)], ids=["quality", "lines", "privacy", "repeats", "copies", "packing"])
