@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roastline.llm.privacy import PATTERNS
 from roastline.llm.store import saved
 
 # Frequent function words by language.
@@ -23,6 +24,9 @@ COMMON_WORDS = {
 SLOTS = 17  # all other words, then sixteen common words
 N_CLASSES = 5  # lower-case and other letters, capitals, digits, sentence marks, symbols
 BLANKS = " \t\n\x0b\x0c\r"
+# Secrets and long numbers, and a quick look for texts that can hold one.
+LONG_CODES = "(?U)" + "|".join(PATTERNS[kind] for kind in ("secret", "ip", "phone", "card"))
+MAYBE_CODES = r"\p{Nd}[\p{Nd}() .-]{5}|[0-9a-fA-F]{32}"
 
 
 def _total(counts: str | Column) -> Column:
@@ -72,23 +76,29 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _profiles(measured: DataFrame, text: str, lang: str) -> DataFrame:
-    """Add ``_chars`` and ``_common``: a document's shares of character classes and common words."""
+    """Add ``_chars`` and ``_common``: a document's shares of character classes and common words.
+
+    A secret, card, phone or IP number counts as one digit: in a short text its characters would outweigh the prose.
+    """
     lists = measured.sparkSession.createDataFrame(list(COMMON_WORDS.items()), "_of string, _listed array<string>")
     whole = F.coalesce(F.col(text), F.lit(""))
+    shorter = F.length("_plain") < F.length(whole)
     # One letter per word says which common word it is, so counting is plain string work.
     out = (measured.join(F.broadcast(lists), F.col(lang) == F.col("_of"), "left")
            .withColumn("_codes", F.array_join(F.transform(
                "_words", lambda w: F.char(65 + F.coalesce(F.array_position("_listed", F.lower(w)), F.lit(0)))), ""))
-           .withColumn("_marks", F.regexp_replace(whole, r"[\p{L}\p{M}\s]+", ""))
-           .withColumn("_upper", F.length(F.regexp_replace(whole, r"\P{Lu}+", "")))
+           .withColumn("_plain", F.when(whole.rlike(MAYBE_CODES), F.regexp_replace(whole, LONG_CODES, "0")).otherwise(whole))
+           .withColumn("_solid", F.when(shorter, F.length(F.array_join(words_of(F.col("_plain")), ""))).otherwise(F.col("word_chars")))
+           .withColumn("_marks", F.regexp_replace("_plain", r"[\p{L}\p{M}\s]+", ""))
+           .withColumn("_upper", F.length(F.regexp_replace("_plain", r"\P{Lu}+", "")))
            .withColumn("_digits", F.length(F.regexp_replace("_marks", r"\P{Nd}+", "")))
            .withColumn("_stops", F.length(F.regexp_replace("_marks", r"[^.,;:?!'\"()-]+", ""))))
     common = [F.octet_length("_codes") - F.octet_length(F.replace("_codes", F.lit(chr(65 + i)), F.lit(""))) for i in range(SLOTS)]
-    chars = [F.col("word_chars") - F.length("_marks") - F.col("_upper"), F.col("_upper"), F.col("_digits"), F.col("_stops"),
+    chars = [F.col("_solid") - F.length("_marks") - F.col("_upper"), F.col("_upper"), F.col("_digits"), F.col("_stops"),
              F.length("_marks") - F.col("_digits") - F.col("_stops")]
     return (out.withColumn("_common", F.array(*[c / F.greatest("n_words", F.lit(1)) for c in common]))
-            .withColumn("_chars", F.array(*[F.greatest(c, F.lit(0)) / F.greatest("word_chars", F.lit(1)) for c in chars]))
-            .drop("_of", "_listed", "_codes", "_marks", "_upper", "_digits", "_stops", "_words"))
+            .withColumn("_chars", F.array(*[F.greatest(c, F.lit(0)) / F.greatest("_solid", F.lit(1)) for c in chars]))
+            .drop("_of", "_listed", "_codes", "_plain", "_solid", "_marks", "_upper", "_digits", "_stops", "_words"))
 
 
 def _medians(column: str, n: int) -> Column:

@@ -34,6 +34,16 @@ def test_quality_keeps_prose_and_rejects_symbols(spark):
     assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == list(range(9))
 
 
+def test_quality_keeps_short_prose_with_personal_data(spark):
+    prose = " ".join(f"{a}{b}ling of" for a in "bdfgklmnprst" for b in "aeiou"[:3])
+    # Invented secret, numbers and address.
+    data = ["token 0b96a8c8d79c4a5085c919698889f59b72ab7bb6", "+1 (524) 555-7373 and 4808875255130719", "4039 1504 0921 0456 230.92.119.79 4555039643267825"]
+    dump = " ".join(f"{a}{b}ling {i}9b1cea0846965f2d3ecb5cdb87c0edc" for i, a in enumerate("bdfgklmnpr") for b in "aeiou")
+    rows = [(i, prose) for i in range(9)] + [(10 + i, f"{prose} {d}") for i, d in enumerate(data)] + [(20, dump)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [*range(9), 10, 11, 12]
+
+
 def test_later_line_windows_go(odd_docs):
     got = {r.doc_id: r for r in lines.drop_repeated_lines(odd_docs).where("doc_id > 4").collect()}
     assert got[9].n_removed == 0 and got[10].text == "x\nend" and got[10].n_removed == 3
