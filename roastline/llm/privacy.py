@@ -21,7 +21,7 @@ TITLES = {
 SYLLABLES = {"latin": "ba de fi go lu ma ne ri so tu va we zi ko pe la".split(), "cyrillic": "ба де фи го лу ма не ри со ту ва ве зи ко пе ла".split()}
 _TITLE = "|".join(t for titles, _ in TITLES.values() for t in titles)
 PATTERNS = {
-    "secret": r"\b[0-9a-f]{32,64}\b",
+    "secret": r"\b[0-9a-fA-F]{32,64}\b",
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "ip": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{2,4}(?:[ -]?\d{2,4}){1,3}\b",
@@ -41,8 +41,8 @@ def kind_of(entity: Column) -> Column:
 
 
 def canonical(entity: Column) -> Column:
-    """What mentions of one entity share: addresses ignore case, numbers their punctuation."""
-    return (F.when(F.col("_kind") == "email", F.lower(entity))
+    """What mentions of one entity share: addresses and secrets ignore case, numbers their punctuation."""
+    return (F.when(F.col("_kind").isin("email", "secret"), F.lower(entity))
             .when(F.col("_kind").isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
             .when(F.col("_kind") == "person", F.regexp_replace(entity, TITLE_PART, ""))
             .otherwise(entity))
@@ -105,7 +105,9 @@ def _formatted(mention: Column) -> Column:
     """The surrogate written as the mention is: its own punctuation, title and letter case."""
     digits = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
         c.rlike(r"\d"), F.substr(F.col("_new"), F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c)), "")
+    cased = F.array_join(F.zip_with(F.split(mention, ""), F.split("_new", ""), lambda c, new: F.when(c == F.lower(c), new).otherwise(F.upper(new))), "")
     return (F.when(F.col("_kind").isin("phone", "card"), digits)
+            .when(F.col("_kind") == "secret", cased)
             .when(F.col("_kind") == "person", F.concat(F.regexp_extract(mention, TITLE_PART, 0), "_new"))
             .when((F.col("_kind") == "email") & (mention == F.upper(mention)), F.upper("_new")).otherwise(F.col("_new")))
 
@@ -118,7 +120,7 @@ def pseudonymize(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str =
     an empty table gives an empty result.
     """
     # A cheap look first: most texts hold nothing that could start an entity.
-    maybe = F.contains(F.col(text), F.lit("@")) | F.col(text).rlike(r"\d\d|[0-9a-f]{32}") | F.col(text).rlike(rf"(?:{_TITLE})\.? ")
+    maybe = F.contains(F.col(text), F.lit("@")) | F.col(text).rlike(r"\d\d|[0-9a-fA-F]{32}") | F.col(text).rlike(rf"(?:{_TITLE})\.? ")
     found = F.when(maybe, F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)))
     keyed = docs.drop("n_entities").withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
     clean = keyed.where(F.size("_found") == 0)

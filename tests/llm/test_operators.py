@@ -62,6 +62,15 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert got[3] is None and got[4] == "plain"
 
 
+def test_secrets_are_replaced_in_either_letter_case(spark):
+    secret = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"  # invented
+    docs = spark.createDataFrame([(1, f"token {secret}"), (2, f"TOKEN {secret.upper()}"), (3, f"Token {secret.capitalize()[:20]}{secret[20:].upper()}")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text.split()[1] for r in privacy.pseudonymize(docs, "k").collect()}
+    assert got[1] != secret and re.fullmatch("[0-9a-f]{40}", got[1])
+    assert got[2] == got[1].upper() and got[3] == got[1][:20] + got[1][20:].upper()
+
+
 def test_repeats_equal_brute_force(odd_docs):
     docs = [(r.doc_id if r.doc_id is not None else -1, (r.text or "").encode()) for r in odd_docs.collect()]
     want = []
