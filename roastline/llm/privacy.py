@@ -6,6 +6,8 @@ All work is done in Spark SQL functions.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ PATTERNS = {
     "person": rf"(?<![\p{{L}}-])(?:{_TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
+# The decimal digits of all scripts, each script's from 0 to 9.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isdecimal())
 TITLE_PART = rf"^(?:{_TITLE})\.? "
 
 
@@ -41,7 +45,8 @@ def kind_of(entity: Column) -> Column:
 
 
 def canonical(entity: Column) -> Column:
-    """What mentions of one entity share: addresses and secrets ignore case, numbers their punctuation."""
+    """What mentions of one entity share: addresses and secrets ignore case, numbers their punctuation, all of them the script of digits."""
+    entity = F.translate(entity, NUMERALS, "0123456789" * (len(NUMERALS) // 10))
     return (F.when(F.col("_kind").isin("email", "secret"), F.lower(entity))
             .when(F.col("_kind").isin("phone", "card"), F.regexp_replace(entity, r"\D", ""))
             .when(F.col("_kind") == "person", F.regexp_replace(entity, TITLE_PART, ""))
@@ -103,8 +108,11 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _formatted(mention: Column) -> Column:
     """The surrogate written as the mention is: its own punctuation, title and letter case."""
-    digits = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(
-        c.rlike(r"\d"), F.substr(F.col("_new"), F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c)), "")
+    def digit(c, i):
+        new = F.substr(F.col("_new"), F.length(F.regexp_replace(F.substr(mention, F.lit(1), i + 1), r"\P{Nd}", "")), F.lit(1))
+        at = F.position(c, F.lit(NUMERALS)) - 1
+        return F.when(c.rlike("[0-9]"), new).when(c.rlike(r"\p{Nd}"), F.substr(F.lit(NUMERALS), at - at % 10 + new.cast("int") + 1, F.lit(1))).otherwise(c)
+    digits = F.array_join(F.transform(F.split(mention, ""), digit), "")
     cased = F.array_join(F.zip_with(F.split(mention, ""), F.split("_new", ""), lambda c, new: F.when(c == F.lower(c), new).otherwise(F.upper(new))), "")
     return (F.when(F.col("_kind").isin("phone", "card"), digits)
             .when(F.col("_kind") == "secret", cased)
@@ -120,7 +128,7 @@ def pseudonymize(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str =
     an empty table gives an empty result.
     """
     # A cheap look first: most texts hold nothing that could start an entity.
-    maybe = F.contains(F.col(text), F.lit("@")) | F.col(text).rlike(r"\d\d|[0-9a-fA-F]{32}") | F.col(text).rlike(rf"(?:{_TITLE})\.? ")
+    maybe = F.contains(F.col(text), F.lit("@")) | F.col(text).rlike(r"\p{Nd}\.?\p{Nd}|[0-9a-fA-F]{32}") | F.col(text).rlike(rf"(?:{_TITLE})\.? ")
     found = F.when(maybe, F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)))
     keyed = docs.drop("n_entities").withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
     clean = keyed.where(F.size("_found") == 0)

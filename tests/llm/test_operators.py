@@ -71,6 +71,17 @@ def test_secrets_are_replaced_in_either_letter_case(spark):
     assert got[2] == got[1].upper() and got[3] == got[1][:20] + got[1][20:].upper()
 
 
+def test_lone_addresses_and_numbers_of_other_scripts_are_replaced(spark):
+    # Invented numbers; the second and third are the same one.
+    number = "+1 555 010 2030"
+    arabic = number.translate({48 + i: 0x660 + i for i in range(10)})
+    docs = spark.createDataFrame([(1, "ask 8.8.8.8 now"), (2, f"call {arabic}"), (3, f"call {number}")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in privacy.pseudonymize(docs, "k").collect()}
+    assert re.fullmatch(r"ask 10(\.\d+){3} now", got[1])
+    assert got[2] != f"call {arabic}" and re.fullmatch("call \\+[\u0660-\u0669 ]+", got[2])
+    assert got[3] == got[2].translate({0x660 + i: 48 + i for i in range(10)})
+
+
 def test_repeats_equal_brute_force(odd_docs):
     docs = [(r.doc_id if r.doc_id is not None else -1, (r.text or "").encode()) for r in odd_docs.collect()]
     want = []
