@@ -1,30 +1,20 @@
 """MinHash near-dedup with circulant permutations.
 
 One permutation places every shingle on a ring; a second one, read from that place onward,
-gives all coordinates of the signature at once.  Bands of equal coordinates propose pairs,
-and each link is confirmed on the full shingle sets.
-
-Texts with the same shingle set are joined into one class first, so thousands of copies cost
-one candidate.  Within a band, texts are first compared with two pivots, the first one and the
-one that meets most others, and linked into components.  Then the texts outside a band's largest
-component are paired with the others, unless the shingles that a text has to itself rule a link
-out.  All pairs that could still join two components are therefore examined, without ever listing
-the pairs within a large group of near copies.
+gives all coordinates of the signature at once.  Texts that share a band of equal coordinates are
+compared on their full shingle sets.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastline.llm.shingles import mixed, shingle_sets
-from roastline.llm.store import saved
+from roastline.llm.overlaps import overlap_groups
+from roastline.llm.shingles import mixed
 
 RING = 1 << 20
 BANDS, ROWS = 32, 4  # a pair of similarity 0.8 shares no band once in twenty million times
@@ -54,66 +44,6 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
     return value.view(np.int64)
 
 
-def _describe(size: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), _bands(s)) if len(s) else (0, None, None)
-                     for s in shingle_sets(batch["text"], size)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [n for n, _, _ in found],
-                                "class": [c for _, c, _ in found], "bands": [b for _, _, b in found]})
-    return run
-
-
-def _confirm(size: int, percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = zip(shingle_sets(batch["text_a"], size), shingle_sets(batch["text_b"], size))
-            counts = np.array([(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in sets], np.int64).reshape(-1, 2)
-            common, both = counts.T
-            yield batch.loc[100 * common >= percent * (both - common), ["a", "b"]]
-    return run
-
-
-def _dealt(size: int, buckets: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = list(shingle_sets(batch["text"], size))
-            flat, docs = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), [len(s) for s in sets])
-            bucket = (flat % np.uint64(buckets)).astype(np.int64)
-            for b in np.unique(bucket):
-                yield pd.DataFrame({"bucket": [b], "shingles": [flat[bucket == b].view(np.int64)], "docs": [docs[bucket == b]]})
-    return run
-
-
-def _held_elsewhere(rows: pd.DataFrame) -> pd.DataFrame:
-    """How many of its shingles in this bucket each document shares with any other."""
-    flat, docs = np.concatenate(rows["shingles"].to_list()), np.concatenate(rows["docs"].to_list())
-    _, at, count = np.unique(flat, return_inverse=True, return_counts=True)
-    ids, shared = np.unique(docs[count[at] > 1], return_counts=True)
-    return pd.DataFrame({"rep": ids, "shared": shared})
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The least reachable id (``root``) of every id in ``links`` (a, b), in logarithmically many steps.
-
-    Every id first joins its least neighbour, which leaves few links of a group around one text.
-    """
-    pairs = saved(links.select("a", "b").where("a <> b").distinct(), "links")
-    near = saved(pairs.union(pairs.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("near")), "near")
-    lifted = (pairs.join(near.select(F.col("id").alias("a"), F.col("near").alias("x")), "a")
-              .join(near.select(F.col("id").alias("b"), F.col("near").alias("y")), "b").where("x <> y"))
-    both = saved(lifted.select("x", "y").union(lifted.select("y", "x")).distinct().toDF("a", "b"), "links")
-    roots = saved(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
-    while True:
-        other = both.join(roots.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("root").alias("other"))
-        step = roots.join(other, "id").select("id", F.col("root").alias("old"), F.least("root", "other").alias("mid"))
-        jump = roots.select(F.col("id").alias("mid"), F.col("root").alias("far"))
-        moved = saved(step.join(jump, "mid", "left").select("id", "old", F.least("mid", F.coalesce("far", "mid")).alias("root")), "roots")
-        roots = moved.select("id", "root")
-        if moved.where("root <> old").isEmpty():
-            return near.join(roots.withColumnRenamed("id", "near"), "near", "left").select("id", F.coalesce("root", "near").alias("root"))
-
-
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -123,55 +53,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     A null id takes no part in links and is kept.  Rows that repeat an id are judged by their own
     texts.  An empty table gives an empty result.
     """
-    plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    known = saved(plain.mapInPandas(_describe(size), "doc_id long, n_shingles long, class binary, bands array<long>"), "signatures")
-    classes = saved(known.where("class is not null and doc_id is not null").groupBy("class")
-                    .agg(F.min("doc_id").alias("rep"), F.min("n_shingles").alias("n")), "classes")
-    bands = (known.join(classes.withColumnRenamed("class", "of"), (F.col("class") == F.col("of")) & (F.col("doc_id") == F.col("rep")))
-             .select("rep", "n", F.explode("bands").alias("band")))
-    shared = bands.groupBy("band").agg(F.min("rep").alias("low"), F.count("*").alias("crowd")).where("crowd > 1")
-    crowded = saved(bands.join(shared, "band"), "crowded")
-    # The text that others were copied from meets more of them than they meet each other.
-    known_by = crowded.groupBy("rep").agg(F.sum("crowd").alias("meets"))
-    tops = crowded.join(known_by, "rep").groupBy("band").agg(F.max(F.struct("meets", "rep"))["rep"].alias("top"))
-    placed = saved(crowded.drop("crowd").join(tops, "band"), "bands")
-    # Only texts that share a band with another are ever compared.
-    texts = saved(plain.join(placed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        whole = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        return saved(whole.mapInPandas(_confirm(size, percent), "a long, b long"), "links")
-
-    def pair(x: str, y: str) -> list:
-        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-    tried = saved(placed.select("rep", F.explode(F.array("low", "top")).alias("pivot")).where("rep <> pivot")
-                  .select(*pair("rep", "pivot")).distinct(), "pairs")
-    links = confirmed(tried)
-    known_roots = saved(components(links), "roots")
-    roots = known_roots.withColumnRenamed("id", "rep")
-    rooted = placed.join(roots, "rep", "left").select("band", "rep", "n", F.coalesce("root", "rep").alias("root"))
-    parts = (rooted.groupBy("band", "root").agg(F.count("*").alias("size"))
-             .groupBy("band").agg(F.max(F.struct("size", "root")).alias("most"), F.count("*").alias("parts")))
-    apart = saved(rooted.join(parts.where("parts > 1").select("band", F.col("most.root").alias("main")), "band"), "apart")
-    left = apart.select(F.col("rep").alias("doc_id")).distinct()
-    dealt = texts.join(left, "doc_id", "left_semi").distinct().mapInPandas(
-        _dealt(size, 1 + left.count() // 20_000), "bucket long, shingles array<long>, docs array<long>")
-    shared = (dealt.groupBy("bucket").applyInPandas(_held_elsewhere, "rep long, shared long")
-              .groupBy("rep").agg(F.sum("shared").alias("shared")))
-    apart = saved(apart.join(shared, "rep"), "apart")
-    outside = apart.where("root <> main").select(
-        "band", F.col("rep").alias("x"), F.col("root").alias("x_root"), F.col("n").alias("x_n"), F.col("shared").alias("x_shared"))
-    # The intersection is at most what either text shares with any other.
-    most = F.least("shared", "x_shared", "n", "x_n")
-    could = (F.col("x_root") != F.col("root")) & (100 * most >= percent * (F.col("n") + F.col("x_n") - most))
-    rest = apart.join(outside, "band").where(could).select(*pair("x", "rep")).distinct().join(tried, ["a", "b"], "left_anti")
-    joined = known_roots.toDF("a", "b").union(confirmed(saved(rest, "pairs")))  # one link per id stands for those found before
-    roots = components(joined).withColumnRenamed("id", "rep")
-    rooted = classes.join(roots, "rep", "left").select("class", F.coalesce("root", "rep").alias("root"))
-    return (known.join(rooted, "class", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))
+    return (overlap_groups(docs, _bands, size, percent, doc_id, text)
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 

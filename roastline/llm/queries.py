@@ -6,11 +6,12 @@ Vocabulary files are read from the folder that the environment variable TOKENIZE
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.llm import bpe, lines, near_copies, neighbours, packing, privacy, quality, repeats, token_store, urls
+from roastline.llm import bpe, lines, manifest, near_copies, neighbours, ngram_join, packing, privacy, quality, repeats, token_store, urls, whitening
 from roastline.session import work_dir
 from roastline.sources.tables import read_table
 
@@ -79,3 +80,23 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The URL rule that decides on every page."""
     return urls.filter_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings along the 32 directions of largest variance, one row per vector and component."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", whitening.whole_numbers(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    white = whitening.whiten(vectors, wanted=32)
+    return (white.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The manifest of all documents, held against a copy in which every third text or so has lost its capitals."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lowered = F.when(changed, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    return manifest.manifest(read_table(spark, sf_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], held={"text": lowered})
+
+
+def ngram_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group that every document belongs to by its four-word n-grams."""
+    return ngram_join.ngram_groups(read_table(spark, sf_dir, "documents"), size=4, percent=85)

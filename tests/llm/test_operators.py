@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roastline.llm import bpe, lines, near_copies, neighbours, packing, privacy, quality, repeats, token_store, urls
+from roastline.llm import bpe, lines, near_copies, neighbours, overlaps, packing, privacy, quality, repeats, token_store, urls
 from roastline.session import work_dir
 
 
@@ -152,7 +152,7 @@ def test_components_of_chains_stars_and_rings(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(150, i) for i in range(100, 140)]
     ring = [(200 + i * 7 % 20, 200 + (i + 1) * 7 % 20) for i in range(20)]
-    got = {r.id: r.root for r in near_copies.components(spark.createDataFrame(chain + star + ring + [(5, 4)], "a long, b long")).collect()}
+    got = {r.id: r.root for r in overlaps.components(spark.createDataFrame(chain + star + ring + [(5, 4)], "a long, b long")).collect()}
     assert got == {i: i // 100 * 100 for i in [*range(41), *range(100, 140), 150, *range(200, 220)]}
 
 
