@@ -1,8 +1,8 @@
 """Jaccard join on word n-grams as a sparse product of documents by n-grams.
 
-Two sets that overlap enough must share an n-gram among the first few of each, in any order that holds for
-all sets; how many follows from the set's size.  With rare n-grams first, texts that share only common phrases
-never meet.  Those that do are multiplied block by block: the product holds the overlap of every pair, and
+Two sets that overlap enough must share some n-grams among the first of each, in any order that holds for
+all sets; how many follows from their sizes.  With rare n-grams first, texts that share only common phrases or a
+passage never meet.  Those that do are multiplied block by block: the product holds the overlap of every pair, and
 pairs below the bound that their two sizes give are discarded.
 """
 
@@ -13,11 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roastline.llm.overlaps import overlap_groups
 from roastline.llm.shingles import shingle_sets
 
 COUNTERS, CHUNK = 1 << 18, 1 << 12
+EXTRA = 10  # one in ten n-grams is listed beyond the fewest, so linked sets share that many more
 
 
 def _counted(size: int):
@@ -58,7 +60,7 @@ def ngram_groups(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str
     common = commonness(docs, size, text)
 
     def rarest(shingles: np.ndarray) -> np.ndarray:
-        kept = len(shingles) + percent * len(shingles) // -100 + 1
+        kept = len(shingles) + percent * len(shingles) // -100 + 1 + len(shingles) // EXTRA
         order = np.lexsort((shingles, common[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
         return shingles[order[:kept]].view(np.int64)
-    return overlap_groups(docs, rarest, size, percent, doc_id, text)
+    return overlap_groups(docs, rarest, size, percent, doc_id, text, least=lambda n: 1 + F.floor(n / EXTRA))

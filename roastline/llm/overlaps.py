@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastline.llm.shingles import shingle_sets
@@ -121,11 +121,20 @@ def _sets(size: int):
     return run
 
 
-def overlap_groups(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray], size: int, percent: int, doc_id: str, text: str) -> DataFrame:
+def _accompanied(crowded: DataFrame, least: Callable[[Column], Column], percent: int) -> DataFrame:
+    """Without the texts that have too few keys in company to link with any other, and the keys that are left alone then."""
+    enough = (crowded.groupBy("id", "mark").agg(F.count("*").alias("held"), F.max("n").alias("n"))
+              .where(F.col("held") >= least(F.floor(F.col("n") * percent / 100))).select("id", "mark"))
+    left = crowded.drop("crowd").join(enough, ["id", "mark"], "left_semi")
+    return saved(left.join(left.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"), "key"), "crowded")
+
+
+def overlap_groups(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray], size: int, percent: int, doc_id: str, text: str,
+                   least: Callable[[Column], Column] | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable over links, of every row.
 
     Rows link if 100 * intersection >= ``percent`` * union of their sets of ``size``-word shingles.  ``keys`` turns a
-    sorted set into 64-bit keys of which linked sets share at least one.  Texts without words link with nothing; a
+    sorted set into 64-bit keys of which linked sets share at least one, or ``least`` of the smaller set's size.  Texts without words link with nothing; a
     null id takes no part in links; rows that repeat an id are judged by their own texts.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
@@ -137,6 +146,8 @@ def overlap_groups(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray], si
               .select(F.col("doc_id").alias("id"), "mark", F.col("n_shingles").alias("n"), F.explode("keys").alias("key")))
     crowds = listed.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowded = saved(listed.join(crowds, "key"), "crowded")
+    if least:
+        crowded = _accompanied(_accompanied(crowded, least, percent), least, percent)
     # The text that others were copied from meets more of them than they meet each other.
     company = crowded.groupBy("id").agg(F.sum("crowd").alias("meets"))
     pivots = crowded.join(company, "id").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("pivot"))
