@@ -21,19 +21,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastline.llm.tokens import CACHED, SEPARATORS, SLICE, definition
+from roastline.llm.tokens import CACHED, SEPARATORS, SLICE, byte_letters, definition
 
 LONG = 100  # parts
 NEVER = 1 << 60
 
 
-def _byte_letters() -> dict[int, str]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
-
-
 class Bpe:
     """Encoder and decoder for a lower-casing vocabulary file whose words end in a suffix."""
 
@@ -49,7 +42,7 @@ class Bpe:
         self.pairs = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self.joined = [self.ids[a + b] for a, b in model["merges"]]
         self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner, self.final = ([self.ids[letters[b] + end] for b in range(256)] for end in ("", self.suffix))
         self.merged: dict[str, list[int]] = {}
         self.known: dict[str, bytes] = {}

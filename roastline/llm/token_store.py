@@ -124,7 +124,7 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in batch.itertuples():
             codes, begins = Codes(row.codes), np.concatenate([[0], row.ends[:-1]]).astype(int)
             yield pd.DataFrame({
-                "doc_id": pd.array(row.doc_ids, "Int64"), "start": row.before + begins, "n_tokens": row.ends - begins,
+                "part": row.part, "segment": row.segment, "doc_id": pd.array(row.doc_ids, "Int64"), "begin": begins, "n_tokens": row.ends - begins,
                 "ids_crc32": [zlib.crc32(codes.slice(a, int(b)).astype("<u4").tobytes()) for a, b in zip(begins, row.ends)]})
 
 
@@ -137,4 +137,5 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     parts = parts.select("part", (F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")).alias("parts_before"))
     within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment")) - F.col("n_ids")
     before = sizes.withColumn("within", within).join(parts, "part").select("part", "segment", (F.col("within") + F.col("parts_before")).alias("before"))
-    return stored.join(before, ["part", "segment"]).mapInPandas(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = stored.mapInPandas(_documents, "part int, segment int, doc_id long, begin long, n_tokens long, ids_crc32 long")
+    return found.join(before, ["part", "segment"]).select("doc_id", (F.col("before") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")

@@ -1,23 +1,31 @@
 """Fast encoding of whole texts with a ``tokenizers`` vocabulary file.
 
-Tokenizers of this kind never join characters across the start of a white-space run, so a
-text's ids are those of its pieces between such places.  Most pieces are frequent words; each is
-encoded once and then looked up.
+The merges run in ``tiktoken``, which does the same work in a fraction of the time.  It joins the adjacent
+parts whose union comes first in the vocabulary.  That is the same choice as by merge rules if the rules
+make every token whole out of its own characters, which holds for the public vocabularies and is tested for them.
+Texts with rare characters, special tokens or very long words go through ``tokenizers`` itself.
 """
 
 from __future__ import annotations
 
-import os
+import json
 import re
+import unicodedata
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
-PIECE = re.compile(r"\s*\S+|\s+")
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizers
-CACHED = 300_000  # pieces kept per Python worker
-SLICE = 2_000_000  # characters split at a time
+CACHED = 300_000  # words kept per Python worker
+SLICE = 2_000_000  # characters worked on at a time
+# Characters of Latin, Cyrillic and common punctuation are classed alike by all libraries.
+RARE = re.compile("[^\t\n\r -~\xa0-ͯЀ-ԧ‐-‧]|<\\||\\s{500}")
+LONG = 500  # characters of a word
+BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # the byte-level pattern
+END = b"\0"  # stands for a word's end in vocabularies that mark it
 
 
 def definition(path: str) -> str:
@@ -26,37 +34,49 @@ def definition(path: str) -> str:
         return file.read()
 
 
+def byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 class Encoder:
     """Texts to ids, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, source: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        data = json.loads(source)
+        model, letters = data["model"], byte_letters()
+        self.suffix = model["end_of_word_suffix"] or ""
+        singles = [(bytes([b]), c) for b, c in letters.items()]
+        if self.suffix:
+            singles += [(bytes([b]) + END, c + self.suffix) for b, c in letters.items()]
+            self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        back = {c: b for b, c in letters.items()}
+
+        def content(token: str) -> bytes:
+            ends = bool(self.suffix) and token.endswith(self.suffix)
+            return bytes([back[c] for c in (token[:-len(self.suffix)] if ends else token)]) + END * ends
+        merged = [a + b for a, b in (m.split(" ") if isinstance(m, str) else m for m in model["merges"])]
+        order = singles + [(content(t), t) for t in merged]
+        self.ids = np.array([model["vocab"][t] for _, t in order], "<u4")
+        self.merger = tiktoken.Encoding("merges", pat_str="[^\\x00]*\\x00" if self.suffix else BYTE_WORDS,
+                                        mergeable_ranks={b: rank for rank, (b, _) in enumerate(order)}, special_tokens={})
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
+    def _encode(self, text: str) -> bytes:
+        if RARE.search(text) or max(map(len, text.split()), default=0) > LONG:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.suffix:
+            lowered = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
+            text = "\0".join([*self.words.findall(lowered), ""])
+        return self.ids[self.merger.encode_to_numpy(text, disallowed_special=())].tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null texts count as empty."""
-        out: list[bytes] = []
-        at = 0
-        while at < len(texts):
-            split, size = [], 0
-            while at < len(texts) and size < SLICE:
-                text = texts[at] or ""
-                split.append([text] if SEPARATORS.search(text) else PIECE.findall(text))
-                size += len(text) + 1
-                at += 1
-            if len(self.known) > CACHED:
-                self.known.clear()
-            new = list(set(chain.from_iterable(split)).difference(self.known))
-            self.known.update(zip(new, self._encode(new)))
-            out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-        return out
+        return [self._encode(text) if text else b"" for text in texts]
 
 
 @lru_cache(maxsize=2)
