@@ -19,7 +19,7 @@ from roastline.llm.overlaps import overlap_groups
 from roastline.llm.shingles import shingle_sets
 
 COUNTERS, CHUNK = 1 << 18, 1 << 12
-EXTRA = 10  # one in ten n-grams is listed beyond the fewest, so linked sets share that many more
+EXTRA = 20  # one in twenty n-grams is listed beyond the fewest, so linked sets share that many more
 
 
 def _counted(size: int):

@@ -123,9 +123,9 @@ def _sets(size: int):
 
 def _accompanied(crowded: DataFrame, least: Callable[[Column], Column], percent: int) -> DataFrame:
     """Without the texts that have too few keys in company to link with any other, and the keys that are left alone then."""
-    enough = (crowded.groupBy("id", "mark").agg(F.count("*").alias("held"), F.max("n").alias("n"))
-              .where(F.col("held") >= least(F.floor(F.col("n") * percent / 100))).select("id", "mark"))
-    left = crowded.drop("crowd").join(enough, ["id", "mark"], "left_semi")
+    enough = (crowded.groupBy("id").agg(F.count("*").alias("held"), F.min("n").alias("n"))
+              .where(F.col("held") >= least(F.floor(F.col("n") * percent / 100))).select("id"))
+    left = crowded.drop("crowd").join(enough, "id", "left_semi")
     return saved(left.join(left.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1"), "key"), "crowded")
 
 
@@ -143,7 +143,7 @@ def overlap_groups(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray], si
                     .agg(F.min(F.struct("doc_id", "mark")).alias("least")).select("class", F.col("least.doc_id").alias("id"), "least.mark"), "classes")
     one = classes.select(F.col("id").alias("doc_id"), "mark")
     listed = (known.join(one, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"])
-              .select(F.col("doc_id").alias("id"), "mark", F.col("n_shingles").alias("n"), F.explode("keys").alias("key")))
+              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key")))
     crowds = listed.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowded = saved(listed.join(crowds, "key"), "crowded")
     if least:
@@ -153,7 +153,7 @@ def overlap_groups(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray], si
     pivots = crowded.join(company, "id").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("pivot"))
     members = saved(crowded.join(pivots, "key").groupBy("pivot", "id").agg(F.max("n").alias("n")), "members")
     # Only texts that share a key with another are ever compared.
-    met = crowded.select(F.col("id").alias("doc_id"), "mark").distinct()
+    met = classes.join(members.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("doc_id"), "mark")
     sets = saved(plain.join(met, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"]).mapInPandas(_sets(size), "id long, shingles binary"), "sets")
 
     first = _products(members.select("*", F.col("id").alias("root"), (F.col("id") == F.col("pivot")).alias("asks")), sets, percent)
