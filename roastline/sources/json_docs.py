@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from roastline.functions.json_text import whole_json
+
 CUSTOMER_DOC_SCHEMA = (
     "_id string, index int, guid string, isActive boolean, balance string, picture string, age int, "
     "eyeColor string, name string, gender string, company string, email string, phone string, "
@@ -54,7 +56,8 @@ def load_json_lines(spark: SparkSession, path: str, schema: str = CUSTOMER_DOC_S
         return lines.where(F.trim("value") != "").withColumn("d", F.from_json(
             F.concat(F.lit('{"doc":'), "value", F.lit(',"end":1}')), wrapped,
             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
-    good = F.col("d.doc").isNotNull() & F.col("d._corrupt").isNull() & F.coalesce(F.col("d.end") == 1, F.lit(False))
+    # A line that closes its object early could add members of its own; it isn't one whole value.
+    good = whole_json(F.col("value")).isNotNull() & F.col("d.doc").isNotNull() & F.col("d._corrupt").isNull() & F.coalesce(F.col("d.end") == 1, F.lit(False))
     docs = parsed(spark.read.text(path)).where(good).select("d.doc.*")
     # Only the quarantine needs line numbers.
     quarantine = parsed(numbered_lines(spark, path)).where(~good).select("file", "line_number", F.col("value").alias("raw"))
