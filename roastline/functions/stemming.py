@@ -1,18 +1,15 @@
-"""Snowball stemmers for Russian and English words, as small per-word helpers.
+"""Snowball stemmers for Russian and English words as Spark column expressions.
 
-The search jobs apply them to the distinct vocabulary only (through an
-Arrow-batched pandas UDF), never per occurrence, so the Python work grows
-with the number of distinct words, not with the text volume.  The suffix
-lists below are those of the published Snowball algorithms.
+Each step looks for the longest suffix of a list and rewrites it under the step's condition.  The suffix
+lists are those of the published Snowball algorithms.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
-# ---------------------------------------------------------------------------- Russian
-
-RU_VOWELS = frozenset("аеиоуыэюя")
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Perfective gerund endings; the first group must follow а or я.
 RU_GERUND_1 = ("в", "вши", "вшись")
@@ -32,91 +29,7 @@ RU_NOUN = ("а", "ев", "ов", "ие", "ье", "е", "иями", "ями", "а
 RU_SUPERLATIVE = ("ейш", "ейше")
 RU_DERIVATIONAL = ("ост", "ость")
 
-
-def _regions(word: str, vowels) -> tuple[int, int, int]:
-    """RV (after the first vowel), R1 and R2 as start offsets."""
-    n = len(word)
-    rv = next((i + 1 for i, ch in enumerate(word) if ch in vowels), n)
-
-    def after(start: int) -> int:
-        for i in range(start + 1, n):
-            if word[i] not in vowels and word[i - 1] in vowels:
-                return i + 1
-        return n
-    r1 = after(0)
-    r2 = after(r1) if r1 < n else n
-    return rv, r1, r2
-
-
-def _among(word: str, limit: int, plain: tuple[str, ...], after_a: tuple[str, ...] = ()) -> str | None:
-    """Longest listed suffix inside ``word[limit:]``; the ``after_a`` group also needs а/я before it.
-
-    Returns the word without the suffix, or None when nothing applies.
-    """
-    best, conditional = "", False
-    for group, cond in ((plain, False), (after_a, True)):
-        for suf in group:
-            if len(suf) > len(best) and word.endswith(suf) and len(word) - len(suf) >= limit:
-                best, conditional = suf, cond
-    if not best:
-        return None
-    start = len(word) - len(best)
-    if conditional and not (start - 1 >= limit and word[start - 1] in "ая"):
-        return None
-    return word[:start]
-
-
-def stem_russian(word: str) -> str:
-    """Snowball Russian stem of one lower-cased word (ё is read as е)."""
-    word = word.replace("ё", "е")
-    rv, _, r2 = _regions(word, RU_VOWELS)
-    if rv >= len(word):
-        return word
-    # Step 1
-    cut = _among(word, rv, RU_GERUND_2, RU_GERUND_1)
-    if cut is not None:
-        word = cut
-    else:
-        cut = _among(word, rv, RU_REFLEXIVE)
-        if cut is not None:
-            word = cut
-        cut = _among(word, rv, RU_ADJECTIVE)
-        if cut is not None:
-            word = cut
-            part = _among(word, rv, RU_PARTICIPLE_2, RU_PARTICIPLE_1)
-            if part is not None:
-                word = part
-        else:
-            cut = _among(word, rv, RU_VERB_2, RU_VERB_1)
-            if cut is None:
-                cut = _among(word, rv, RU_NOUN)
-            if cut is not None:
-                word = cut
-    # Step 2
-    if word.endswith("и") and len(word) - 1 >= rv:
-        word = word[:-1]
-    # Step 3
-    cut = _among(word, max(rv, r2), RU_DERIVATIONAL)
-    if cut is not None:
-        word = cut
-    # Step 4
-    cut = _among(word, rv, RU_SUPERLATIVE)
-    if cut is not None:
-        word = cut
-        if word.endswith("нн") and len(word) - 2 >= rv:
-            word = word[:-1]
-    elif word.endswith("нн") and len(word) - 2 >= rv:
-        word = word[:-1]
-    elif word.endswith("ь") and len(word) - 1 >= rv:
-        word = word[:-1]
-    return word
-
-
-# ---------------------------------------------------------------------------- English (Porter2)
-
-EN_VOWELS = frozenset("aeiouy")
-EN_DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
-EN_LI_ENDING = frozenset("cdeghkmnrt")
+RU_VOWELS, EN_VOWELS = "аеиоуыэюя", "aeiouy"
 # Whole-word exceptions of the algorithm.
 EN_EXCEPTIONS = {"skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "idly": "idl",
                  "gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli", "singly": "singl",
@@ -132,131 +45,104 @@ EN_STEP3 = (("ational", "ate"), ("tional", "tion"), ("alize", "al"), ("icate", "
             ("ical", "ic"), ("ful", ""), ("ness", ""), ("ative", ""))
 EN_STEP4 = ("ement", "ance", "ence", "able", "ible", "ment", "ant", "ent", "ism", "ate", "iti", "ous", "ive",
             "ize", "ion", "al", "er", "ic")
+SHORT_SYLLABLE = f"^[{EN_VOWELS}][^{EN_VOWELS}]$|[^{EN_VOWELS}][{EN_VOWELS}][^{EN_VOWELS}wxY]$"
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _suffix(word: Column, suffixes) -> Column:
+    """The longest of the suffixes that ``word`` ends in, or an empty text."""
+    return F.regexp_extract(word, f"(?:{'|'.join(suffixes)})$", 0)
+
+
+def _without(word: Column, suffix: Column) -> Column:
+    return F.substr(word, F.lit(1), F.length(word) - F.length(suffix))
+
+
+def _among(word: Column, plain: tuple[str, ...], after_a: tuple[str, ...] = ()) -> Column:
+    """``word`` without its longest listed suffix, or null; suffixes in ``after_a`` also need а or я before them."""
+    return _let(_suffix(word, plain + after_a), lambda found: F.when(
+        (found != "") & (found.isin(*plain) | _without(word, found).rlike("[ая]$")), _without(word, found)))
+
+
+def stem_russian(term: Column) -> Column:
+    """Snowball Russian stem of a lower-cased word (ё is read as е)."""
+    def first_step(rest: Column) -> Column:
+        other = _let(F.coalesce(_among(rest, RU_REFLEXIVE), rest), lambda t: _let(_among(t, RU_ADJECTIVE), lambda adjective: (
+            F.when(adjective.isNotNull(), F.coalesce(_among(adjective, RU_PARTICIPLE_2, RU_PARTICIPLE_1), adjective))
+            .otherwise(F.coalesce(_among(t, RU_VERB_2, RU_VERB_1), _among(t, RU_NOUN), t)))))
+        return F.coalesce(_among(rest, RU_GERUND_2, RU_GERUND_1), other)
+
+    def last_step(rest: Column) -> Column:
+        return _let(_among(rest, RU_SUPERLATIVE), lambda plain: (
+            F.when(plain.isNotNull(), F.regexp_replace(plain, "нн$", "н")).when(rest.rlike("нн$"), F.regexp_replace(rest, "нн$", "н"))
+            .otherwise(F.regexp_replace(rest, "ь$", ""))))
+
+    def stemmed(word: Column) -> Column:
+        # Only what follows the first vowel changes; derivational endings must also lie after the second syllable.
+        head = F.regexp_extract(word, f"^[^{RU_VOWELS}]*[{RU_VOWELS}]", 0)
+        second = F.length(F.regexp_extract(word, f"^(?:.*?[{RU_VOWELS}][^{RU_VOWELS}]){{2}}", 0))
+        rest = F.regexp_replace(first_step(F.substr(word, F.length(head) + 1)), "и$", "")
+        shorter = _let(rest, lambda t: _let(_suffix(t, RU_DERIVATIONAL), lambda found: F.when(
+            (second > 0) & (F.length(head) + F.length(t) - F.length(found) >= second), _without(t, found)).otherwise(t)))
+        return F.when(head == "", word).otherwise(F.concat(head, _let(shorter, last_step)))
+    return _let(F.translate(term, "ё", "е"), stemmed)
+
 
+def _rewritten(word: Column, pairs, start: Column, special: dict[str, Column]) -> Column:
+    """``word`` with its longest listed suffix replaced, if that begins at ``start`` or later and its special condition holds."""
+    endings = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+    allowed = F.lit(True)
+    for suffix, condition in special.items():
+        allowed = F.when(_suffix(word, [p[0] for p in pairs]) == suffix, condition).otherwise(allowed)
+    return _let(_suffix(word, [p[0] for p in pairs]), lambda found: F.when(
+        (found != "") & (F.length(word) - F.length(found) >= start) & allowed,
+        F.concat(_without(word, found), F.try_element_at(endings, found))).otherwise(word))
 
-def _en_regions(w: str) -> tuple[int, int]:
-    for prefix in ("gener", "commun", "arsen"):
-        if w.startswith(prefix):
-            r1 = len(prefix)
-            break
-    else:
-        r1 = next((i + 1 for i in range(1, len(w)) if w[i] not in EN_VOWELS and w[i - 1] in EN_VOWELS), len(w))
-    r2 = next((i + 1 for i in range(r1 + 1, len(w)) if w[i] not in EN_VOWELS and w[i - 1] in EN_VOWELS), len(w))
-    return r1, r2
 
+def _plural(w: Column) -> Column:
+    return (F.when(w.rlike("sses$"), F.regexp_replace(w, "es$", "")).when(w.rlike("ie[ds]$"), F.regexp_replace(w, "^(.+.i)e[ds]$|(ie)[ds]$", "$1$2"))
+            .when(w.rlike("(?:us|ss)$"), w).when(w.rlike(f"[{EN_VOWELS}].+s$"), F.regexp_replace(w, "s$", "")).otherwise(w))
 
-def _short_syllable_end(w: str) -> bool:
-    if len(w) == 2:
-        return w[0] in EN_VOWELS and w[1] not in EN_VOWELS
-    return (len(w) >= 3 and w[-3] not in EN_VOWELS and w[-2] in EN_VOWELS
-            and w[-1] not in EN_VOWELS and w[-1] not in "wxY")
 
+def _past(w: Column, first: Column) -> Column:
+    def cut(found: Column) -> Column:
+        stem = _without(w, found)
+        mended = (F.when(stem.rlike("(?:at|bl|iz)$"), F.concat(stem, F.lit("e"))).when(stem.rlike(r"([bdfgmnprt])\1$"), F.regexp_replace(stem, ".$", ""))
+                  .when((first >= F.length(stem)) & stem.rlike(SHORT_SYLLABLE), F.concat(stem, F.lit("e"))).otherwise(stem))
+        return (F.when(found == "", w).when(found.startswith("eed"), F.when(F.length(stem) >= first, F.concat(stem, F.lit("ee"))).otherwise(w))
+                .when(stem.rlike(f"[{EN_VOWELS}]"), mended).otherwise(w))
+    return _let(_suffix(w, ("eedly", "eed", "ingly", "edly", "ing", "ed")), cut)
 
-def _longest(w: str, pairs):
-    best = None
-    for suf, rep in pairs:
-        if w.endswith(suf) and (best is None or len(suf) > len(best[0])):
-            best = (suf, rep)
-    return best
 
+def stem_english(term: Column) -> Column:
+    """Snowball English (Porter2) stem of a lower-cased word."""
+    syllable = f".*?[{EN_VOWELS}][^{EN_VOWELS}]"
 
-def stem_english(word: str) -> str:
-    """Snowball English (Porter2) stem of one lower-cased word."""
-    if len(word) <= 2:
-        return word
-    if word in EN_EXCEPTIONS:
-        return EN_EXCEPTIONS[word]
-    w = word.lstrip("'")
-    if w.startswith("y"):
-        w = "Y" + w[1:]
-    w = "".join("Y" if ch == "y" and i > 0 and w[i - 1] in EN_VOWELS else ch for i, ch in enumerate(w))
-    r1, r2 = _en_regions(w)
-    # Step 0
-    for suf in ("'s'", "'s", "'"):
-        if w.endswith(suf):
-            w = w[: -len(suf)]
-            break
-    # Step 1a
-    if w.endswith("sses"):
-        w = w[:-2]
-    elif w.endswith("ied") or w.endswith("ies"):
-        w = w[:-2] if len(w) > 4 else w[:-1]
-    elif w.endswith("us") or w.endswith("ss"):
-        pass
-    elif w.endswith("s") and any(ch in EN_VOWELS for ch in w[:-2]):
-        w = w[:-1]
-    if w in EN_AFTER_1A:
-        return w
-    # Step 1b
-    hit = _longest(w, (("eedly", ""), ("eed", ""), ("ingly", ""), ("edly", ""), ("ing", ""), ("ed", "")))
-    if hit:
-        suf = hit[0]
-        if suf in ("eed", "eedly"):
-            if len(w) - len(suf) >= r1:
-                w = w[: -len(suf)] + "ee"
-        else:
-            stem = w[: -len(suf)]
-            if any(ch in EN_VOWELS for ch in stem):
-                w = stem
-                if w.endswith(("at", "bl", "iz")):
-                    w += "e"
-                elif w.endswith(EN_DOUBLES):
-                    w = w[:-1]
-                elif r1 >= len(w) and _short_syllable_end(w):
-                    w += "e"
-    # Step 1c
-    if len(w) > 2 and w[-1] in "yY" and w[-2] not in EN_VOWELS:
-        w = w[:-1] + "i"
-    # Step 2
-    hit = _longest(w, EN_STEP2)
-    if hit and len(w) - len(hit[0]) >= r1:
-        suf, rep = hit
-        if suf == "ogi":
-            if w[:-3].endswith("l"):
-                w = w[:-3] + rep
-        elif suf == "li":
-            if len(w) > 2 and w[-3] in EN_LI_ENDING:
-                w = w[:-2]
-        else:
-            w = w[: -len(suf)] + rep
-    # Step 3
-    hit = _longest(w, EN_STEP3)
-    if hit and len(w) - len(hit[0]) >= r1:
-        suf, rep = hit
-        if suf == "ative":
-            if len(w) - len(suf) >= r2:
-                w = w[: -len(suf)]
-        else:
-            w = w[: -len(suf)] + rep
-    # Step 4
-    hit = _longest(w, [(s, "") for s in EN_STEP4])
-    if hit and len(w) - len(hit[0]) >= r2:
-        suf = hit[0]
-        if suf == "ion":
-            if w[:-3].endswith(("s", "t")):
-                w = w[:-3]
-        else:
-            w = w[: -len(suf)]
-    # Step 5
-    if w.endswith("e"):
-        stem = w[:-1]
-        if len(w) - 1 >= r2 or (len(w) - 1 >= r1 and not _short_syllable_end(stem)):
-            w = stem
-    elif w.endswith("l") and len(w) - 1 >= r2 and w[:-1].endswith("l"):
-        w = w[:-1]
-    return w.replace("Y", "y")
+    def after(word: Column, begin: Column, pattern: str) -> Column:
+        """Where the region ends that ``pattern`` matches from ``begin``; the word's end without a match."""
+        return _let(F.regexp_extract(F.substr(word, begin + 1), f"^(?:{pattern})", 0), lambda m: F.when(m == "", F.length(word)).otherwise(begin + F.length(m)))
 
+    def later_steps(w: Column, first: Column, second: Column) -> Column:
+        w = _let(_past(w, first), lambda x: F.regexp_replace(x, f"^(.+[^{EN_VOWELS}])[yY]$", "$1i"))
+        w = _let(w, lambda x: _rewritten(x, EN_STEP2, first, {"ogi": x.rlike("logi$"), "li": x.rlike("[cdeghkmnrt]li$")}))
+        w = _let(w, lambda x: _rewritten(x, EN_STEP3, first, {"ative": F.length(x) - 5 >= second}))
+        w = _let(w, lambda x: _rewritten(x, [(s, "") for s in EN_STEP4], second, {"ion": x.rlike("[st]ion$")}))
+        return _let(w, lambda x: F.when(
+            x.endswith("e") & ((F.length(x) - 1 >= second) | ((F.length(x) - 1 >= first) & ~F.regexp_replace(x, "e$", "").rlike(SHORT_SYLLABLE)))
+            | x.endswith("ll") & (F.length(x) - 1 >= second), F.regexp_replace(x, ".$", "")).otherwise(x))
 
-_CYRILLIC = re.compile(r"[Ѐ-ӿ]")
-_LATIN = re.compile(r"[a-z]")
+    def stemmed(word: Column) -> Column:
+        return _let(after(word, F.lit(0), f"gener|commun|arsen|{syllable}"), lambda first: _let(after(word, first, syllable), lambda second: _let(
+            _plural(word), lambda w: F.when(w.isin(*EN_AFTER_1A), w).otherwise(F.translate(later_steps(w, first, second), "Y", "y")))))
+    marked = F.regexp_replace(F.regexp_replace(term, "^y", "Y"), f"(?<=[{EN_VOWELS}])y", "Y")
+    exceptions = F.create_map(*[F.lit(x) for pair in EN_EXCEPTIONS.items() for x in pair])
+    return F.when(F.length(term) <= 2, term).otherwise(F.coalesce(F.try_element_at(exceptions, term), _let(marked, stemmed)))
 
 
-def stem(token: str) -> str:
-    """Reduce one lower-cased token: Cyrillic with the Russian rules, Latin with the English ones."""
-    if token is None:
-        return None
-    if _CYRILLIC.search(token):
-        return stem_russian(token)
-    if _LATIN.search(token):
-        return stem_english(token)
-    return token
+def stem(term: Column) -> Column:
+    """Reduce a lower-cased word of letters and digits: Cyrillic with the Russian rules, Latin with the English ones."""
+    return F.when(term.rlike("[Ѐ-ӿ]"), stem_russian(term)).when(term.rlike("[a-z]"), stem_english(term)).otherwise(term)

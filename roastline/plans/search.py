@@ -2,14 +2,13 @@
 
 A postings table (term, product id, term frequency) is built with built-in
 expressions: tokens are maximal runs of Unicode letters and digits,
-lower-cased.  Stemming needs Python; it runs on the distinct vocabulary only.
+lower-cased.  Stemming runs on the distinct vocabulary only.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,16 +63,10 @@ def product_search_ranked(spark: SparkSession, base_dir: str, query: str = "шо
     return global_position(scored, [F.col("score").desc(), F.col("id").asc()], "rank").select("id", "score", "rank")
 
 
-def stem_batch(tokens: pd.Series) -> pd.Series:
-    """Snowball stems of a batch of distinct tokens."""
-    return tokens.map(stem)
-
-
-def stemmed_vocabulary(tokens: DataFrame) -> DataFrame:
-    """(term, stem) for the distinct terms of ``tokens``; Python sees each term once, in Arrow batches."""
-    # Called nondeterministic so that filters stay above it and each term is stemmed once.
-    stem_tokens = F.pandas_udf(stem_batch, "string").asNondeterministic()
-    return tokens.select("term").distinct().withColumn("stem", stem_tokens(F.col("term")))
+def query_stems(spark: SparkSession, terms: tuple[str, ...]) -> list[str]:
+    """The distinct stems of a query's words, made by the same rules as those of the documents."""
+    words = [(t,) for q in terms for t in query_terms(q)]
+    return sorted({r["stem"] for r in spark.createDataFrame(words, "term string").select(stem(F.col("term")).alias("stem")).collect()})
 
 
 def could_reduce_to(term, stems: list[str]):
@@ -102,11 +95,12 @@ def product_search_all_terms(spark: SparkSession, base_dir: str,
 
     A product without a description never matches.
     """
-    wanted = sorted({stem(t) for q in terms for t in query_terms(q)})
+    wanted = query_stems(spark, terms)
     products = read_table(spark, base_dir, "shop_products").where(F.col("descr_text").isNotNull())
     text = products.select("id", F.concat(F.col("product"), F.lit(" "), F.col("descr_text")).alias("text"))
     tokens = text.select("id", F.explode(F.array_distinct(word_tokens(F.col("text")))).alias("term"))
-    vocab = stemmed_vocabulary(tokens.where(could_reduce_to(F.col("term"), wanted))).where(F.col("stem").isin(wanted))
+    vocab = (tokens.where(could_reduce_to(F.col("term"), wanted)).select("term").distinct()
+             .withColumn("stem", stem(F.col("term"))).where(F.col("stem").isin(wanted)))
     matched = tokens.join(vocab, "term")
     per_product = matched.groupBy("id").agg(F.count_distinct("stem").alias("found"))
     ids = per_product.where(F.col("found") == len(wanted)).select("id")

@@ -5,8 +5,9 @@ import os
 import pyarrow.parquet as pq
 import regex
 
-from roastline.functions.stemming import stem, stem_english, stem_russian
+from roastline.functions import stemming
 from roastline.plans import documents, search
+from tests.plain_stemming import EN_STEP2, EN_STEP3, EN_STEP4, RU_ADJECTIVE, RU_NOUN, RU_VERB_1, RU_VERB_2, stem, stem_english, stem_russian
 
 
 def _tokens(text):
@@ -70,3 +71,23 @@ def test_prefilter_keeps_every_token_that_can_reach_a_stem(spark):
     df = spark.createDataFrame([(w,) for w in words], "term string")
     kept = {r.term for r in df.where(search.could_reduce_to(F.col("term"), stems)).collect()}
     assert {w for w in words if stem(w) in stems} <= kept
+
+
+def test_column_rules_equal_the_plain_stemmer(spark, sf_dir):
+    from pyspark.sql import functions as F
+    from roastline.sources.tables import read_table
+    text = search.product_text(read_table(spark, sf_dir, "shop_products"))
+    words = {r.term for r in search.postings(text).select("term").distinct().collect()}
+    # Made-up words with every ending, and words with exceptions of their own.
+    ends = [e for e, _ in EN_STEP2 + EN_STEP3] + list(EN_STEP4) + ["eed", "eedly", "ed", "edly", "ing", "ingly", "ies", "ied", "sses", "s", "us", "y", "e", "ll", "logi"]
+    words |= {b + e for b in ("", "t", "ab", "hop", "hopp", "fall", "gener", "commun", "relat", "yellow", "sky", "cry", "tie", "roll", "plast") for e in ends}
+    russian = [*RU_ADJECTIVE, *RU_NOUN, *RU_VERB_1, *RU_VERB_2, "ивши", "авшись", "ость", "остью", "ейший", "енный", "нн", "ющий", "айтесь", "ь", "и"]
+    words |= {b + e for b in ("", "к", "ко", "кофей", "длинн", "чита", "радост", "ёлк", "сладк", "гор", "вежлив") for e in russian}
+    words |= {"skis", "dying", "news", "inning", "succeeding", "proceeds", "by", "saying", "boy", "don", "42", "a1", "кофе42"}
+    got = {r.term: r.stem for r in spark.createDataFrame([(w,) for w in sorted(words)], "term string").select("term", stemming.stem(F.col("term")).alias("stem")).collect()}
+    assert {w: (s, stem(w)) for w, s in got.items() if s != stem(w)} == {}
+
+
+def test_search_plans_have_no_python(spark, sf_dir):
+    plan = search.product_search_all_terms(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
