@@ -4,7 +4,8 @@ The customer documents hold repeated free-text values (eye colour, gender,
 company, city, state, tags).  Each becomes a lookup table with surrogate
 keys; users refer to them by key, addresses are split into their parts and
 tags become a link table.  Text values are folded to lower case and trimmed
-before they become lookup entries, so 'Blue' and 'blue' share one key.
+before they become lookup entries, so 'Blue' and 'blue' share one key; one spelling is kept
+as it was.
 Surrogate keys follow the sorted values and are assigned in parallel.
 """
 
@@ -26,9 +27,10 @@ def _clean(c: Column) -> Column:
 
 
 def lookup_table(values: DataFrame) -> DataFrame:
-    """(id, name) with ids 1.. in name order for the distinct non-null values of column ``name``."""
-    distinct = values.where(F.col("name").isNotNull()).distinct()
-    return global_position(distinct, [F.col("name").asc()], "id", "bigint").select("id", "name")
+    """(id, name, spelling) for the text column ``value``: ids 1.. in order of the folded name, and one spelling as found."""
+    spelled = values.select(_clean(F.col("value")).alias("name"), F.trim("value").alias("spelling")).where(F.col("name").isNotNull())
+    distinct = spelled.groupBy("name").agg(F.min("spelling").alias("spelling"))
+    return global_position(distinct, [F.col("name").asc()], "id", "bigint").select("id", "name", "spelling")
 
 
 def typed_users(docs: DataFrame) -> DataFrame:
@@ -51,19 +53,20 @@ def normalize_entities(spark: SparkSession, base_dir: str, out_dir: str | None =
     staged = os.path.join(root, "staging", "users")
     global_position(typed_users(docs), [F.col("_id").asc()], "user_id", "bigint").write.parquet(staged)
     users = spark.read.parquet(staged)
-    addresses = address_flatten(spark, base_dir).select(
+    flat = address_flatten(spark, base_dir)
+    addresses = flat.select(
         "_id", "house", "street", _clean(F.col("city")).alias("city"), _clean(F.col("state")).alias("state"),
         "postal_code")
     tags = docs.select("_id", F.explode(F.array_distinct("tags")).alias("tag")).select(
         "_id", _clean(F.col("tag")).alias("tag")).where(F.col("tag").isNotNull()).distinct()
 
     lookups = {
-        "eye_color": users.select(F.col("eye_color").alias("name")),
-        "gender": users.select(F.col("gender").alias("name")),
-        "company": users.select(F.col("company").alias("name")),
-        "city": addresses.select(F.col("city").alias("name")),
-        "state": addresses.select(F.col("state").alias("name")),
-        "tag": tags.select(F.col("tag").alias("name")),
+        "eye_color": docs.select(F.col("eyeColor").alias("value")),
+        "gender": docs.select(F.col("gender").alias("value")),
+        "company": docs.select(F.col("company").alias("value")),
+        "city": flat.select(F.col("city").alias("value")),
+        "state": flat.select(F.col("state").alias("value")),
+        "tag": docs.select(F.explode("tags").alias("value")),
     }
     for name, values in lookups.items():
         lookup_table(values).write.parquet(os.path.join(root, "lookups", name))
@@ -82,6 +85,9 @@ def normalize_entities(spark: SparkSession, base_dir: str, out_dir: str | None =
      .where(F.col("house").isNotNull())
      .select("user_id", "house", "street", "city_id", "state_id", "postal_code")
      .write.parquet(os.path.join(root, "user_addresses")))
+    # Addresses that don't have four parts are set aside as they are.
+    (docs.join(flat.where("house is null").select("_id"), "_id", "left_semi").where(F.col("address").isNotNull()).join(ids, "_id")
+     .select("user_id", "address").write.parquet(os.path.join(root, "rejected_addresses")))
     (keyed(tags.join(ids, "_id"), "tag").select("user_id", "tag_id")
      .write.parquet(os.path.join(root, "user_tags")))
     return spark.read.parquet(os.path.join(root, "users"))

@@ -6,10 +6,10 @@ ranges so that they push down to the Parquet scan of ``shop_orders``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.operators.common import in_year, on_dates, ts_at
+from roastline.operators.common import date_at, in_year, on_dates, ts_at
 from roastline.operators.lines import lines_of_orders, unique_lines, unique_lines_by_order, units_by_position
 from roastline.sources.tables import lookup, read_table
 
@@ -49,6 +49,50 @@ def sales_report(spark: SparkSession, base_dir: str, begin: str | None = None,
             .select("manufacturer_id", "period", "manufacturer", "lines", "units", "revenue"))
 
 
+def _product_lines(spark: SparkSession, base_dir: str, period: Column, begin: str | None, end: str | None) -> DataFrame:
+    """Lines, units and revenue per known product and period; ``period`` is made from ``o_dttmcr``, the order's time."""
+    lines = lines_of_orders(read_table(spark, base_dir, "order_lines"), read_table(spark, base_dir, "shop_orders"), on_dates("dttmcr", begin, end))
+
+    def added(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    sold = lines.select("warehouse_id", period.alias("period"), F.lit(1).cast("bigint").alias("lines"), F.col("amount").cast("bigint").alias("units"), F.col("sum").alias("revenue"))
+    stock = read_table(spark, base_dir, "stock_positions").select(F.col("id").alias("warehouse_id"), "product_id")
+    products = read_table(spark, base_dir, "shop_products").select(F.col("id").alias("product_id"), "product")
+    return added(added(sold, "warehouse_id", "period").join(stock, "warehouse_id"), "product_id", "period").join(products, "product_id")
+
+
+def sales_by_product_or_category(spark: SparkSession, base_dir: str, grouping: str = "category", period: str = "hour",
+                                 begin: str | None = None, end: str | None = None) -> DataFrame:
+    """Lines, units and revenue per product or category and UTC hour, day or week.
+
+    A product counts fully in each of its categories; products without any are summed under a null ``group_id``.
+    """
+    if grouping not in ("product", "category") or period not in ("hour", "day", "week"):
+        raise ValueError("grouping is product or category, period is hour, day or week")
+    sold = _product_lines(spark, base_dir, F.date_trunc(period, "o_dttmcr"), begin, end)
+    if grouping == "product":
+        named = sold.select(F.col("product_id").alias("group_id"), F.col("period").alias("period_start"), F.col("product").alias("group_name"), "lines", "units", "revenue")
+    else:
+        links = read_table(spark, base_dir, "product_categories").select("product_id", "category_id").distinct()
+        names = lookup(spark, base_dir, "category", "category_id", "group_name")
+        named = (sold.join(links, "product_id", "left").groupBy("category_id", F.col("period").alias("period_start"))
+                 .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+                 .join(names, "category_id", "left").withColumn("group_id", F.col("category_id").cast("bigint")))
+    return named.select("group_id", "period_start", "group_name", "lines", "units", F.round("revenue", 2).cast("decimal(18,2)").alias("revenue"))
+
+
+def report_products_by_week(spark: SparkSession, base_dir: str, begin: str = "2024-01-01", end: str = "2025-03-31") -> DataFrame:
+    """Sales per product for every ISO week with a day in the period; weeks without sales show zeros."""
+    week = F.date_trunc("week", "o_dttmcr").cast("date")
+    sold = _product_lines(spark, base_dir, week, begin, end)
+    first, last = (F.date_trunc("week", date_at(d)).cast("date") for d in (begin, end))
+    calendar = sold.select("product_id", "product").distinct().select("*", F.explode(F.sequence(first, last, F.expr("interval 7 days"))).alias("period"))
+    return (calendar.join(sold.drop("product"), ["product_id", "period"], "left")
+            .select(F.col("period").alias("week_start"), F.extract(F.lit("YEAROFWEEK"), "period").cast("int").alias("iso_year"), F.weekofyear("period").alias("iso_week"),
+                    "product_id", "product", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+                    F.round(F.coalesce("revenue", F.lit(0)), 2).cast("decimal(18,2)").alias("revenue")))
+
+
 def orders_in_period(spark: SparkSession, base_dir: str,
                      begin: str = "2023-03-01 00:00:00",
                      end: str = "2023-03-31 23:59:59.999999",
@@ -223,6 +267,28 @@ LEFT JOIN (SELECT id, name FROM lookups WHERE dict = 'manufacturer') lk ON lk.id
 GROUP BY sp.manufacturer_id, period, lk.name
 """
 
+SALES_BY_PRODUCT_OR_CATEGORY_SQL = f"""
+SELECT CAST(c.category_id AS BIGINT) AS group_id, date_trunc('hour', o.dttmcr {_UTC}) AS period_start, lk.name AS group_name,
+       count(*) AS lines, CAST(sum(l.amount) AS BIGINT) AS units, CAST(round(sum(l.sum), 2) AS DECIMAL(18,2)) AS revenue
+FROM {_LINES} l JOIN shop_orders o ON l.order_id = o.id
+JOIN stock_positions sp ON sp.id = l.warehouse_id JOIN shop_products p ON p.id = sp.product_id
+LEFT JOIN (SELECT DISTINCT product_id, category_id FROM product_categories) c ON c.product_id = p.id
+LEFT JOIN (SELECT id, name FROM lookups WHERE dict = 'category') lk ON lk.id = c.category_id
+GROUP BY ALL
+"""
+
+REPORT_PRODUCTS_BY_WEEK_SQL = f"""
+WITH s AS (SELECT p.id AS product_id, p.product, CAST(date_trunc('week', o.dttmcr {_UTC}) AS DATE) AS week_start, l.amount, l.sum
+           FROM {_LINES} l JOIN shop_orders o ON l.order_id = o.id
+           JOIN stock_positions sp ON sp.id = l.warehouse_id JOIN shop_products p ON p.id = sp.product_id
+           WHERE CAST(o.dttmcr {_UTC} AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2025-03-31'),
+     w AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-03-31', INTERVAL 7 DAY)) AS DATE) AS week_start),
+     p AS (SELECT DISTINCT product_id, product FROM s)
+SELECT w.week_start, CAST(isoyear(w.week_start) AS INTEGER) AS iso_year, CAST(week(w.week_start) AS INTEGER) AS iso_week, p.product_id, p.product,
+       count(s.product_id) AS lines, CAST(coalesce(sum(s.amount), 0) AS BIGINT) AS units, CAST(round(coalesce(sum(s.sum), 0), 2) AS DECIMAL(18,2)) AS revenue
+FROM p CROSS JOIN w LEFT JOIN s ON s.product_id = p.product_id AND s.week_start = w.week_start GROUP BY ALL
+"""
+
 ORDERS_IN_PERIOD_SQL = """
 SELECT * FROM shop_orders
 WHERE dttmcr >= TIMESTAMPTZ '2023-03-01 00:00:00+00' AND dttmcr <= TIMESTAMPTZ '2023-03-31 23:59:59.999999+00'

@@ -3,7 +3,7 @@ run by DuckDB over the same Parquet tables."""
 
 import pytest
 
-from roastline.plans import catalogue, changes, checks, documents, orders, people, quiz, search, storage, supplier_sales
+from roastline.plans import backups, catalogue, changes, checks, documents, orders, people, quiz, search, storage, supplier_sales
 from tests.compare import assert_same
 
 # Jobs whose default arguments select nothing in the small data set.
@@ -11,6 +11,9 @@ MAY_BE_EMPTY = {"find_users_by_initials"}
 
 CASES = [
     (orders.sales_report, orders.SALES_REPORT_SQL),
+    (orders.sales_by_product_or_category, orders.SALES_BY_PRODUCT_OR_CATEGORY_SQL),
+    (orders.report_products_by_week, orders.REPORT_PRODUCTS_BY_WEEK_SQL),
+    (backups.restore_orders_from_backups, backups.RESTORE_ORDERS_FROM_BACKUPS_SQL),
     (orders.orders_in_period, orders.ORDERS_IN_PERIOD_SQL),
     (orders.orders_by_month, orders.ORDERS_BY_MONTH_SQL),
     (orders.units_sold, orders.UNITS_SOLD_SQL),
