@@ -17,7 +17,7 @@ LEVELS = ["state", "city", "street", "house"]
 
 def located(docs: DataFrame) -> DataFrame:
     """(_id, address, names): the names from the state down to the house, null where the address doesn't have all of them."""
-    parts = F.transform(F.split("address", ","), F.trim)
+    parts = F.transform(F.split("address", ","), lambda part: F.trim(part))
     house = F.substring_index(F.get(parts, F.lit(0)), " ", 1)
     street = F.trim(F.substr(F.get(parts, F.lit(0)), F.length(house) + 1))
     names = F.array(F.get(parts, F.lit(2)), F.get(parts, F.lit(1)), street, house)
