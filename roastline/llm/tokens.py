@@ -14,7 +14,6 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
-import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -22,12 +21,21 @@ SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the
 CACHED = 300_000  # words kept per Python worker
 SLICE = 2_000_000  # characters worked on at a time
 # Characters of Latin, Cyrillic and common punctuation are classed alike by all libraries.
-RARE = re.compile("[^\t\n\r -~\xa0-ͯЀ-ԧ‐-‧]|<\\||\\s{500}")
+RARE = re.compile("[^\t\n\r -~\xa0-ͯЀ-ԧ‐-‧]")
+BLANKS = re.compile(r"\s{500}")
 LONG = 500  # characters of a word
 BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # the byte-level pattern
 END = b"\0"  # stands for a word's end in vocabularies that mark it
 
 
+def _plain_pattern(pattern: str) -> re.Pattern:
+    """A word pattern for plain texts only, with their letters and numbers spelled out, which ``re`` finds much faster."""
+    plain = [c for c in map(chr, range(0x2028)) if not RARE.search(c)]
+    for kind in "LN":
+        pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in plain if unicodedata.category(c)[0] == kind))
+    return re.compile(pattern)
+
+
 def definition(path: str) -> str:
     """The content of a vocabulary file, to be sent along with the tasks."""
     with open(path, encoding="utf-8") as file:
@@ -41,6 +49,13 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+def _is_plain(text: str) -> bool:
+    """Whether a text holds only common characters and neither special tokens nor very long words or gaps."""
+    lengths = list(map(len, text.split()))
+    gaps = len(text) - sum(lengths) - len(lengths)
+    return not (RARE.search(text) or "<|" in text or max(lengths, default=0) > LONG or (gaps > LONG and BLANKS.search(text)))
+
+
 class Encoder:
     """Texts to ids, as little-endian unsigned 32-bit integers."""
 
@@ -54,7 +69,7 @@ class Encoder:
         singles = [(bytes([b]), c) for b, c in letters.items()]
         if self.suffix:
             singles += [(bytes([b]) + END, c + self.suffix) for b, c in letters.items()]
-            self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            self.words = _plain_pattern(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         back = {c: b for b, c in letters.items()}
 
         def content(token: str) -> bytes:
@@ -67,7 +82,7 @@ class Encoder:
                                         mergeable_ranks={b: rank for rank, (b, _) in enumerate(order)}, special_tokens={})
 
     def _encode(self, text: str) -> bytes:
-        if RARE.search(text) or max(map(len, text.split()), default=0) > LONG:
+        if not _is_plain(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.suffix:
             lowered = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
