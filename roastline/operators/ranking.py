@@ -84,3 +84,16 @@ def dense_rank_within(df: DataFrame, group: str, value: str, name: str = "rank",
                      (F.col("_p") - F.col("_first") + 1).cast("int").alias(name)))
     cond = df[group].eqNullSafe(ranks["_g"]) & df[value].eqNullSafe(ranks["_v"])
     return df.join(ranks, cond).drop("_g", "_v")
+
+
+def group_medians(df: DataFrame, groups: list[str], value: str, name: str = "median") -> DataFrame:
+    """The exact median of the whole numbers in ``value`` per group (nulls left out): the mean of the middle two for an even number.
+
+    All values are sorted and numbered together, so a group with most of the rows still spreads over many tasks.
+    """
+    keys = [F.col(g) for g in groups]
+    numbered = global_position(df.where(F.col(value).isNotNull()).select(*groups, value), [*keys, F.col(value)], "_at", "bigint")
+    span = numbered.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg((F.min("_at") + F.max("_at")).alias("_ends"))
+    middle = F.col("_at").isin(F.expr("_ends div 2"), F.expr("(_ends + 1) div 2"))
+    return (numbered.join(span, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]).where(middle)
+            .groupBy(*groups).agg(F.avg(value).alias(name)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,16 +36,52 @@ def write_csv(df: DataFrame, path: str, sep: str = ";", header: bool = True, quo
     df.write.options(**opts).csv(path)
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV folder as text: ``file``, ``first`` (the number of the record's first line) and ``record``.
+
+    Large files are read by several tasks.  A line belongs to the record before it when an odd number of quotes
+    stands before it in its file, so quotes and lines are counted per split, and each split adds up those before it.
+    Only records with line breaks are put together from several lines, also across splits.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("line"), F.regexp_count("value", F.lit('"')).cast("bigint").alias("quotes")))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    before = (lines.groupBy("file", "split").agg(F.sum("quotes").alias("q"), F.count("*").alias("n"))
+              .select("file", "split", F.coalesce(F.sum("q").over(earlier), F.lit(0)).alias("quotes_before"),
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before")))
+    so_far = Window.partitionBy("file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (lines.withColumn("seen", F.sum("quotes").over(so_far)).withColumn("at", F.count("*").over(so_far))
+              .join(before, ["file", "split"])
+              .select("file", "split", "value", (F.col("lines_before") + F.col("at")).alias("at"),
+                      ((F.col("quotes_before") + F.col("seen") - F.col("quotes")) % 2 == 1).alias("continues"),
+                      ((F.col("quotes_before") + F.col("seen")) % 2 == 1).alias("goes_on")))
+    whole = placed.where("not continues and not goes_on").select("file", F.col("at").alias("first"), F.col("value").alias("record"))
+    parts = placed.where("continues or goes_on").withColumn("start", F.when(~F.col("continues"), F.col("at")))
+    carried = (parts.groupBy("file", "split").agg(F.max("start").alias("start"))
+               .select("file", "split", F.max("start").over(earlier).alias("carried")))
+    in_split = Window.partitionBy("file", "split").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    joined = (parts.withColumn("start", F.max("start").over(in_split)).join(carried, ["file", "split"])
+              .groupBy("file", F.coalesce("start", "carried").alias("first"))
+              .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("lines"))
+              .select("file", "first", F.array_join("lines.value", "\n").alias("record")))
+    return whole.unionByName(joined)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ";",
              header: bool = True) -> DataFrame:
     """Read a CSV folder with an explicit schema, binding fields by position.
 
     Bare empty fields read as null and quoted empty fields as empty strings.
-    ``multiLine`` keeps quoted line breaks inside their value.
+    Quoted line breaks stay inside their value; empty lines between records are skipped.
     """
     opts = _csv_options(sep, header)
-    opts.update({"nullValue": NULL_SENTINEL, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "true"})
-    return spark.read.schema(schema).options(**opts).csv(path)
+    opts.update({"nullValue": NULL_SENTINEL, "multiLine": "true", "mode": "FAILFAST"})
+    ddl = schema if isinstance(schema, str) else schema.toDDL()
+    records = csv_records(spark, path).where(~F.col("record").isin("", "\r"))
+    if header:
+        records = records.where("first > 1")
+    return records.select(F.from_csv("record", ddl, opts).alias("row")).select("row.*")
 
 
 def with_defaults(df: DataFrame, target: StructType, defaults: dict[str, Column] | None = None) -> DataFrame:

@@ -30,3 +30,9 @@ def lookup(spark: SparkSession, base_dir: str, dictionary: str,
     return (lk.where(F.col("dict") == dictionary)
               .select(F.col("id").alias(id_col), F.col("name").alias(name_col)))
 
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table to a new folder and read it back, so that later steps don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

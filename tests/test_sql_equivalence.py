@@ -3,7 +3,8 @@ run by DuckDB over the same Parquet tables."""
 
 import pytest
 
-from roastline.plans import backups, catalogue, changes, checks, documents, orders, people, quiz, search, storage, supplier_sales
+from roastline.plans import (assortment, backups, catalogue, changes, checks, customers, documents, orders, people, quiz, reconciliation,
+                             search, storage, supplier_sales)
 from tests.compare import assert_same
 
 # Jobs whose default arguments select nothing in the small data set.
@@ -92,6 +93,16 @@ CASES = [
     (storage.snapshot_restore_verify, storage.SNAPSHOT_RESTORE_VERIFY_SQL),
     (search.product_postings, search.PRODUCT_POSTINGS_SQL),
     (search.product_search_ranked, search.PRODUCT_SEARCH_RANKED_SQL),
+    (customers.build_customer_profiles, customers.BUILD_CUSTOMER_PROFILES_SQL),
+    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (customers.merge_duplicate_users, customers.MERGE_DUPLICATE_USERS_SQL),
+    (customers.referral_chains, customers.REFERRAL_CHAINS_SQL),
+    (assortment.build_product_cards, assortment.BUILD_PRODUCT_CARDS_SQL),
+    (assortment.plan_purchases, assortment.PLAN_PURCHASES_SQL),
+    (assortment.products_bought_together, assortment.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (reconciliation.reconcile_orders, reconciliation.RECONCILE_ORDERS_SQL),
+    (reconciliation.order_funnel_by_month, reconciliation.ORDER_FUNNEL_BY_MONTH_SQL),
+    (reconciliation.load_shop_with_constraints, reconciliation.LOAD_SHOP_WITH_CONSTRAINTS_SQL),
 ]
 
 
