@@ -141,6 +141,13 @@ def store_order_lines_clustered(spark: SparkSession, base_dir: str, warehouse_id
                    & (F.col("order_date") < F.lit(end).cast("timestamp"))))
 
 
+def store_order_lines_interleaved(spark: SparkSession, base_dir: str, begin: str = "2023-01-01", end: str = "2023-02-01") -> DataFrame:
+    """Write order lines so that lookups by position, by time or by both read few files, and look one period up."""
+    path = os.path.join(work_dir(spark, "order_lines_interleaved"), "lines")
+    files.write_interleaved(read_table(spark, base_dir, "order_lines"), path, ["warehouse_id", "order_date"])
+    return spark.read.parquet(path).where((F.col("order_date") >= F.lit(begin).cast("timestamp")) & (F.col("order_date") < F.lit(end).cast("timestamp")))
+
+
 def store_sold_out_subset(spark: SparkSession, base_dir: str, status: int = 15) -> DataFrame:
     """A narrow stored copy of the positions in one status, for reorder lists."""
     path = os.path.join(work_dir(spark, "sold_out"), "positions")
@@ -191,6 +198,10 @@ SELECT * FROM order_lines WHERE warehouse_id = 1
   AND order_date >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND order_date < TIMESTAMPTZ '2023-02-01 00:00:00+00'
 """
 
+STORE_ORDER_LINES_INTERLEAVED_SQL = """
+SELECT * FROM order_lines WHERE order_date >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND order_date < TIMESTAMPTZ '2023-02-01 00:00:00+00'
+"""
+
 STORE_SOLD_OUT_SUBSET_SQL = "SELECT id, product_id, articul, pricelist_id FROM stock_positions WHERE status_id = 15"
 
 STORE_USER_NAME_KEY_SQL = "SELECT id, lower(last_name) || ' ' || lower(first_name) AS name_key, email FROM shop_users"

@@ -78,7 +78,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
     opts = _csv_options(sep, header)
     opts.update({"nullValue": NULL_SENTINEL, "multiLine": "true", "mode": "FAILFAST"})
     ddl = schema if isinstance(schema, str) else schema.toDDL()
-    records = csv_records(spark, path).where(~F.col("record").isin("", "\r"))
+    # A carriage return at the end of a record stands outside quotes, so it belongs to the line end.
+    records = csv_records(spark, path).withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("record <> ''")
     if header:
         records = records.where("first > 1")
     return records.select(F.from_csv("record", ddl, opts).alias("row")).select("row.*")
@@ -133,6 +134,34 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], files: int | None
     out.sortWithinPartitions(*keys).write.parquet(path)
 
 
+def interleaved_key(df: DataFrame, keys: list[str], bits: int = 6) -> Column:
+    """A sort key that mixes the leading bits of every key's rank, so that near keys of each column stay near.
+
+    Ranks are equal shares of the rows, split at up to ``2 ** bits`` approximate quantiles per column; nulls come first.
+    """
+    numbers = [F.col(k).cast("double") for k in keys]
+    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
+    bounds = df.agg(*[F.percentile_approx(n, shares, 10_000).alias(f"b{i}") for i, n in enumerate(numbers)]).first()
+    code = F.lit(0).cast("bigint")
+    for i, n in enumerate(numbers):
+        below = F.array(*[F.lit(float(b)) for b in bounds[i] or []]).cast("array<double>")
+        rank = F.coalesce(F.size(F.filter(below, lambda b: b <= n)), F.lit(0)).cast("bigint")
+        for bit in range(bits):
+            code = code.bitwiseOR(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(keys) + len(keys) - 1 - i))
+    return code
+
+
+def write_interleaved(df: DataFrame, path: str, keys: list[str], files: int | None = None) -> None:
+    """Like ``write_clustered``, but a lookup by any one of ``keys`` alone skips most files too.
+
+    A hot key's rows are spread by the other keys.
+    """
+    order = ["_order", *keys]
+    keyed = df.withColumn("_order", interleaved_key(df, keys))
+    out = keyed.repartitionByRange(files, *order) if files else keyed.repartitionByRange(*order)
+    out.sortWithinPartitions(*order).drop("_order").write.parquet(path)
+
+
 def write_snapshot(tables: dict[str, DataFrame], folder: str, codec: str = "zstd") -> None:
     """A compressed, self-contained copy of several tables, one sub-folder each."""
     for name, df in tables.items():

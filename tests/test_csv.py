@@ -12,7 +12,7 @@ SCHEMA = "id int, name string, note string"
 def made_up_rows(n):
     """Made-up rows with quotes, separators, line breaks, empty strings and nulls."""
     rng = random.Random(5)
-    bits = ["a", "ж", '"', ";", "\n", "\r\n", " ", "\\", "\n\n", "word", '""', "''"]
+    bits = ["a", "ж", '"', ";", "\n", "\r\n", "\r", " ", "\\", "\n\n", "word", '""', "''"]
     def text():
         return None if rng.random() < 0.2 else "".join(rng.choices(bits, k=rng.randrange(9)))
     return [(i, text(), text()) for i in range(n)]

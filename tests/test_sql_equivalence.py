@@ -87,6 +87,7 @@ CASES = [
     (storage.write_orders_by_year, storage.WRITE_ORDERS_BY_YEAR_SQL),
     (storage.write_history_by_object_type, storage.WRITE_HISTORY_BY_OBJECT_TYPE_SQL),
     (storage.store_order_lines_clustered, storage.STORE_ORDER_LINES_CLUSTERED_SQL),
+    (storage.store_order_lines_interleaved, storage.STORE_ORDER_LINES_INTERLEAVED_SQL),
     (storage.store_sold_out_subset, storage.STORE_SOLD_OUT_SUBSET_SQL),
     (storage.store_user_name_key, storage.STORE_USER_NAME_KEY_SQL),
     (storage.export_csv_round_trip, storage.EXPORT_CSV_ROUND_TRIP_SQL),
