@@ -1,11 +1,11 @@
-"""Removal of long byte strings that an earlier document holds, with a logarithmic family of suffix arrays.
+"""Removal of long byte strings that an earlier document holds, found by hashed anchors.
 
-Not every suffix is indexed.  Each string of ``LENGTH`` bytes has an anchor, the place of its least
+Suffixes are not sorted.  Each string of ``LENGTH`` bytes has an anchor, the place of its least
 hashed ``GRAM``-byte gram, and equal strings have equal anchors.  All strings that share one anchor place
-form a stretch, so a batch's suffix array holds its anchors only, ordered by gram, then stretch.
+form a stretch, so a batch is known by a sorted array of its anchors: about one entry for 15 bytes of text.
 
 Batches are spread over buckets by gram.  In a bucket, new arrays are merged with levels of about their own
-size, so a suffix moves a logarithmic number of times.  A stretch that an earlier document holds whole is
+size, so an entry moves a logarithmic number of times.  A stretch that an earlier document holds whole is
 decided at once.  Where stretches around one gram differ, their single strings are matched in a second
 round, which ends long matches at the exact byte.
 """
