@@ -26,11 +26,3 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
           .when(~same, F.lit("update")))
     return (joined.withColumn("op", op).where(F.col("op").isNotNull())
             .select(F.col("_k").alias(key), "op", *others))
-
-
-def apply_diff(old: DataFrame, diff: DataFrame, key: str) -> DataFrame:
-    """Apply inserts, updates and deletes of ``snapshot_diff`` to ``old``."""
-    others = [c for c in old.columns if c != key]
-    kept = old.join(diff.select(key), key, "left_anti")
-    changed = diff.where(F.col("op") != "delete").select(key, *others)
-    return kept.unionByName(changed)
