@@ -17,13 +17,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastline.llm.shingles import shingle_sets
+from roastline.llm.shingles import mixed, shingle_sets
 from roastline.llm.store import saved
 
 BLOCK = 1_000_000  # shingles on either side of a product, about
+BUCKET = 8_000_000  # there is one bucket of keys for so many shingles, about
+PLACES = 1 << 25  # bits of the map of texts to compare
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -104,23 +106,87 @@ def _products(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return saved(rows.join(sets, "id").groupBy("place", "parts", "askers").applyInPandas(_links(percent), "a long, b long"), "links")
 
 
-def _described(size: int, keys: Callable[[np.ndarray], np.ndarray]):
+def _name(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _described(size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), keys(s)) if len(s) else (0, None, None)
-                     for s in shingle_sets(batch["text"], size)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": batch["mark"], "n_shingles": [n for n, _, _ in found],
-                                "class": [c for _, c, _ in found], "keys": [k for _, _, k in found]})
+            found = [(len(s), _name(s)) if len(s) else (0, None) for s in shingle_sets(batch["text"], size)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": batch["mark"], "n_shingles": [n for n, _ in found], "class": [c for _, c in found]})
     return run
 
 
-def _sets(size: int):
+def _dealt(size: int, keys: Callable[[np.ndarray], np.ndarray], buckets: int):
+    """Keys by bucket, nine bytes each: four of the key and the first five of its class."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"], size)]})
+            names, found = [], []
+            for shingles in shingle_sets(batch["text"], size):
+                if len(shingles) and (name := _name(shingles)) not in seen:
+                    seen.add(name)
+                    names.append(name[:5])
+                    found.append(keys(shingles))
+            if not names:
+                continue
+            flat = mixed(np.concatenate(found).view(np.uint64))
+            rows = np.empty((len(flat), 9), np.uint8)
+            rows[:, :4] = flat.astype(">u4").view(np.uint8).reshape(-1, 4)
+            rows[:, 4:] = np.repeat(np.frombuffer(b"".join(names), np.uint8).reshape(-1, 5), [len(k) for k in found], axis=0)
+            bucket = ((flat >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            used, first = np.unique(bucket[order], return_index=True)
+            yield pd.DataFrame({"bucket": used, "rows": [part.tobytes() for part in np.split(rows[order], first[1:])]})
     return run
 
 
+def _shared(group: pd.DataFrame) -> pd.DataFrame:
+    """The keys of one bucket that several classes have, with each of these classes."""
+    rows = np.frombuffer(b"".join(group["rows"]), np.uint8).reshape(-1, 9)
+    key, name = (np.pad(part, ((0, 0), (8 - part.shape[1], 0))).view(">i8").ravel().astype(np.int64) for part in (rows[:, :4], rows[:, 4:]))
+    order = np.lexsort((name, key))
+    key, name = key[order], name[order]
+    once = np.concatenate([[True], (key[1:] != key[:-1]) | (name[1:] != name[:-1])])
+    key, name = key[once], name[once]
+    _, place, crowd = np.unique(key, return_inverse=True, return_counts=True)
+    crowd = crowd[place]
+    kept = crowd > 1
+    return pd.DataFrame({"key": (int(group["bucket"].iloc[0]) << 32) + key[kept], "name": name[kept], "crowd": crowd[kept]})
+
+
+def _bits(rows: DataFrame) -> np.ndarray:
+    """A bit map of fixed size with the bit ``place`` set for each row."""
+    found = rows.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    out = np.zeros((PLACES // 32768, 4096), np.uint8)
+    for row in found:
+        out[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _sets(size: int, bits: np.ndarray):
+    """The sets of all texts whose bit is set."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["place"].to_numpy() - 1
+            batch = batch[(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "mark": batch["mark"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"], size)]})
+    return run
+
+
+def _near(members: DataFrame, least: Callable[[Column], Column], percent: int) -> DataFrame:
+    """Without the neighbourhoods that a text can leave and still meet every text that it may link with.
+
+    Linked texts share ``least`` keys.  Each leaves neighbourhoods that hold fewer than half of these, so one is left where both stay.
+    """
+    few = Window.partitionBy("id").orderBy(F.col("id") == F.col("pivot"), "held", "pivot")
+    smallest = F.min("smallest").over(Window.partitionBy("id"))  # rows that repeat an id may have texts of several sizes
+    left = (members.withColumns({"sum": F.sum("held").over(few), "smallest": smallest})
+            .where((F.col("id") == F.col("pivot")) | (2 * F.col("sum") >= least(F.floor(F.col("smallest") * percent / 100)))).drop("sum"))
+    return left.join(left.groupBy("pivot").agg(F.count("*").alias("size")).where("size > 1").select("pivot"), "pivot", "left_semi")
+
+
 def _accompanied(crowded: DataFrame, least: Callable[[Column], Column], percent: int) -> DataFrame:
     """Without the texts that have too few keys in company to link with any other, and the keys that are left alone then."""
     enough = (crowded.groupBy("id").agg(F.count("*").alias("held"), F.min("n").alias("n"))
@@ -138,23 +204,28 @@ def overlap_groups(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray], si
     null id takes no part in links; rows that repeat an id are judged by their own texts.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
-    known = saved(plain.mapInPandas(_described(size, keys), "doc_id long, mark long, n_shingles long, class binary, keys array<long>"), "keys")
+    known = saved(plain.mapInPandas(_described(size), "doc_id long, mark long, n_shingles long, class binary"), "known")
     classes = saved(known.where("class is not null and doc_id is not null").groupBy("class")
-                    .agg(F.min(F.struct("doc_id", "mark")).alias("least")).select("class", F.col("least.doc_id").alias("id"), "least.mark"), "classes")
-    one = classes.select(F.col("id").alias("doc_id"), "mark")
-    listed = (known.join(one, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"])
-              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key")))
-    crowds = listed.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    crowded = saved(listed.join(crowds, "key"), "crowded")
+                    .agg(F.min(F.struct("doc_id", "mark")).alias("least"), F.min("n_shingles").alias("n"))
+                    .select("class", F.col("least.doc_id").alias("id"), "least.mark", "n"), "classes")
+    buckets = 1 + (classes.agg(F.sum("n")).first()[0] or 0) // BUCKET
+    dealt = plain.where("doc_id is not null").mapInPandas(_dealt(size, keys, buckets), "bucket long, rows binary")
+    shared = dealt.groupBy("bucket").applyInPandas(_shared, "key long, name long, crowd long")
+    name = F.conv(F.hex(F.substring("class", 1, 5)), 16, 10).cast("long")
+    crowded = saved(saved(shared, "shared").join(classes.select(name.alias("name"), "id", "n"), "name").select("id", "n", "key", "crowd"), "crowded")
     if least:
         crowded = _accompanied(_accompanied(crowded, least, percent), least, percent)
     # The text that others were copied from meets more of them than they meet each other.
     company = crowded.groupBy("id").agg(F.sum("crowd").alias("meets"))
     pivots = crowded.join(company, "id").groupBy("key").agg(F.max(F.struct("meets", "id"))["id"].alias("pivot"))
-    members = saved(crowded.join(pivots, "key").groupBy("pivot", "id").agg(F.max("n").alias("n")), "members")
+    members = crowded.join(pivots, "key").groupBy("pivot", "id").agg(F.max("n").alias("n"), F.min("n").alias("smallest"), F.count("*").alias("held"))
+    members = saved((_near(members, least, percent) if least else members).drop("smallest", "held"), "members")
     # Only texts that share a key with another are ever compared.
-    met = classes.join(members.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("doc_id"), "mark")
-    sets = saved(plain.join(met, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"]).mapInPandas(_sets(size), "id long, shingles binary"), "sets")
+    met = saved(classes.join(members.select("id").distinct(), "id", "left_semi").select(F.col("id").alias("doc_id"), "mark"), "met")
+    place = (1 + F.pmod(F.xxhash64("doc_id", "mark"), F.lit(PLACES))).alias("place")
+    # The bits keep most texts out before the join, which moves sets and no texts.
+    found = plain.select("*", place).mapInPandas(_sets(size, _bits(met.select(place))), "doc_id long, mark long, shingles binary")
+    sets = saved(found.join(met, ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"]).select(F.col("doc_id").alias("id"), "shingles"), "sets")
 
     first = _products(members.select("*", F.col("id").alias("root"), (F.col("id") == F.col("pivot")).alias("asks")), sets, percent)
     roots = saved(components(first), "roots")

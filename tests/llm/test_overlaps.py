@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from roastline.llm import near_copies, ngram_join, overlaps
+from roastline.session import checkpoint_root
 
 
 def shingle_set(text, size=4):
@@ -70,3 +71,17 @@ def test_repeated_ids_are_judged_by_their_own_texts(spark):
     docs = spark.createDataFrame([(1, text), (5, text), (5, "quite another text of a few words"), (7, "quite another text of a few words")], "doc_id long, text string")
     got = sorted((r.doc_id, r.component_id) for r in near_copies.near_copies(docs).collect())
     assert got == [(1, 1), (5, 1), (5, 5), (7, 5)]
+
+
+def test_ngram_join_stores_little_of_texts_without_company(spark):
+    # Made-up texts of random words, so no two share an n-gram.
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(map(str, rng.integers(10**6, 10**7, 3000)))) for i in range(200)]
+    folder = os.path.join(checkpoint_root(spark), "work")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+    before = stored()
+    found = ngram_join.ngram_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=85).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, 2997, i) for i, _ in rows}
+    assert stored() - before < 0.1 * sum(len(t) for _, t in rows)
