@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.operators import quiz as qz
 from roastline.operators.ratings import rate
 from roastline.plans.quiz import game_results
-from roastline.sources.tables import read_table
+from roastline.session import work_dir
+from roastline.sources.tables import read_table, stored
 
 
 def quiz_player_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +48,9 @@ def rate_players_and_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     graded = (qz.graded_answers(read_table(spark, base_dir, "quiz_answers"), _questions(spark, base_dir)).where("user_fk is not null")
               .groupBy(F.col("user_fk").alias("left"), F.struct("test_fk", "question_fk").alias("right"))
               .agg(F.count("*").alias("n"), F.count_if("result").alias("wins")))
-    players, questions = rate(graded)
+    graded = stored(graded, os.path.join(work_dir(spark, "graded"), "matches"))
+    # A game asks one player the questions of one test.
+    players, questions = rate(graded, near="right.test_fk")
 
     def counted(side: str) -> DataFrame:
         return graded.groupBy(side).agg(F.sum("n").alias("answers"), F.sum("wins").alias("right_answers"))

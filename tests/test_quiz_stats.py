@@ -3,8 +3,10 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from roastline.operators import ratings
 from roastline.operators.ratings import SCALE, rate
 from roastline.plans import quiz, quiz_stats
 
@@ -44,6 +46,22 @@ def test_ratings_equal_a_dense_solution(spark):
     assert max(abs(got[k] - want[k]) for k in want) < 0.5
 
 
+def test_steps_store_keys_and_not_matches(spark, monkeypatch, tmp_path):
+    """Several blocks, one of them too small for the matches of test 0."""
+    monkeypatch.setattr(ratings, "BLOCK", 150)
+    monkeypatch.setattr(ratings, "work_dir", lambda spark, name: str(tmp_path / name))
+    rng = np.random.default_rng(5)
+    # Made-up matches: everyone took test 0, and half of the players each other test.
+    matches = [(p, (t, q), 1, int(rng.random() < 0.2 + p / 60)) for t in range(4) for q in range(8) for p in range(40) if t == 0 or (p + t) % 2]
+    players, questions = rate(spark.createDataFrame(matches, "left bigint, right struct<test: bigint, question: bigint>, n bigint, wins bigint"), near="right.test")
+    got = {("l", r.left): r.rating for r in players.collect()} | {("r", tuple(r.right)): r.rating for r in questions.collect()}
+    want = exact_ratings(matches)
+    assert got.keys() == want.keys()
+    assert max(abs(got[k] - want[k]) for k in want) < 0.5
+    tables = {f.parent for f in tmp_path.rglob("*.parquet")}
+    assert tables and max(sum(pq.read_metadata(f).num_rows for f in t.glob("*.parquet")) for t in tables) <= 40
+
+
 def test_no_matches_give_no_ratings(spark):
     players, questions = rate(spark.createDataFrame([], "left bigint, right bigint, n bigint, wins bigint"))
     assert players.isEmpty() and questions.isEmpty()
